@@ -47,8 +47,8 @@ POINT_TEXT = r"^\s*([-0-9.]+)\s*,\s*([-0-9.]+)\s*$"
 BRACKET_PAIR = r"\[([-0-9.]+)\s*,\s*([-0-9.]+)\]"
 # Plain decimal or exponent number with optional sign, spaces around allowed.
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# Optional sign and digits only.
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+# Optional sign and digits, nothing else.
+INTEGER_TEXT = r"^[+-]?\d+$"
 
 # Kinds of transaction that count as a sale.
 SALE_NATURES = ("Vente", "Vente en l'état futur d'achèvement")
