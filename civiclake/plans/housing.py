@@ -79,20 +79,20 @@ def _typed_programmes(df: DataFrame) -> DataFrame:
     return df.withColumns(typed) if typed else df
 
 
-def clean_programmes(df: DataFrame) -> DataFrame:
+def clean_programmes(df: DataFrame, keep=()) -> DataFrame:
     """Paris programmes in up to thirteen canonical columns.
 
     Tolerant: absent columns are left out, but at least one must exist.  The
     district is the postal code's suffix when a postal code column exists,
     replacing the source district.  Restated programmes and repeated lines
-    stay as separate rows.
+    stay as separate rows.  ``keep`` names extra columns carried at the end.
     """
     renamed = rename_present(df, LABELS)
     if not any(c in renamed.columns for c in PROGRAMME_COLUMNS):
         raise ValueError(
             f"housing: none of the known columns {list(PROGRAMME_COLUMNS)}; found {df.columns}"
         )
-    return select_present(_typed_programmes(df), PROGRAMME_COLUMNS)
+    return select_present(_typed_programmes(df), (*PROGRAMME_COLUMNS, *keep))
 
 
 def clean_programmes_wide(df: DataFrame) -> DataFrame:
