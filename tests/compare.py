@@ -12,24 +12,48 @@ from civiclake.sources.tables import SOURCES
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if hasattr(v, "as_tuple"):  # Decimal
+        return float(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), 6)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x) if x is not None else (True, "", "") for x in row)
+def _sort_key(row):
+    key = []
+    for x in row:
+        if x is None:
+            key.append((0, ""))
+        elif isinstance(x, float):
+            key.append((1, "nan" if math.isnan(x) else f"{x:.3f}"))
+        else:
+            key.append((1, f"{type(x).__name__}:{x}"))
+    return tuple(key)
 
 
 def normalise(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=_key)
+    return sorted(out, key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got, expected) -> tuple[bool, object]:
+    a, b = normalise(got), normalise(expected)
+    if len(a) != len(b):
+        return False, (len(a), len(b))
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(same_value(p, q) for p, q in zip(x, y)):
+            return False, (x, y)
+    return True, None
 
 
 def duckdb_rows(sql: str, root: str):
@@ -48,7 +72,5 @@ def assert_same(df, sql: str, root: str):
     cols, expected = duckdb_rows(sql, root)
     got = [tuple(r) for r in df.collect()]
     assert list(df.columns) == cols, (list(df.columns), cols)
-    assert len(got) == len(expected), (len(got), len(expected))
-    a, b = normalise(got), normalise(expected)
-    for x, y in zip(a, b):
-        assert x == y, (x, y)
+    ok, detail = same_rows(got, expected)
+    assert ok, detail
