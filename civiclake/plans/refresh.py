@@ -23,6 +23,7 @@ from civiclake.plans.housing import (
 )
 from civiclake.plans.sales import (
     ENRICHED_COLUMNS,
+    ENRICHED_SCHEMA,
     clean_sales,
     enrich_sales,
     quarantine_sales,
@@ -205,40 +206,54 @@ def extend_history(spark: SparkSession, history_root: str, batch: DataFrame) ->
 # ------------------------------------------------------------ incremental sales
 
 
-def load_sales_increment(
-    spark: SparkSession, raw: DataFrame, silver_root: str, upto
-) -> int:
-    """Load sales lines landed after the high-water mark and up to ``upto``.
+def _stamp(ts) -> str:
+    return "none" if ts is None else str(ts).replace(" ", "T").replace(":", "")
 
-    The batch is written to its own folder named after its upper bound, with
-    overwrite, and the high-water mark is committed only afterwards: a run
-    stopped before the commit rewrites the same folder when rerun, so no
-    line is lost or loaded twice.  Lines already loaded (same ``line_no``)
-    are skipped; rejected lines go to the quarantine table with their reason.
-    Returns the number of lines loaded.
+
+def committed_batches(spark: SparkSession, silver_root: str) -> list:
+    """The committed load batches, oldest first: (upto, tag) rows."""
+    marks = store.read_current(spark, f"{silver_root.rstrip('/')}/_batches")
+    return [] if marks is None else marks.orderBy("upto").collect()
+
+
+def load_sales_increment(spark: SparkSession, raw: DataFrame, silver_root: str, upto) -> int:
+    """Load sales lines landed after the last committed batch and up to ``upto``.
+
+    The batch is written to its own folder, named after the landing range it
+    covers, and becomes part of the silver table only when the list of
+    committed batches is rewritten afterwards.  A run stopped before that
+    commit leaves a folder nobody reads; the rerun writes the batch again.
+    Lines already loaded (same ``line_no``) are skipped, and rejected lines go
+    to the quarantine table with their reason.  Returns the lines loaded.
     """
     root = silver_root.rstrip("/")
-    marks = store.read_current(spark, f"{root}/_watermark")
-    hwm = None if marks is None else marks.select(F.max("landed_at")).first()[0]
+    done = committed_batches(spark, root)
+    hwm = done[-1].upto if done else None
+    if hwm is not None and upto <= hwm:
+        return 0
     batch = raw.where(F.col("landed_at") <= F.lit(upto))
     if hwm is not None:
         batch = batch.where(F.col("landed_at") > F.lit(hwm))
     batch = distinct_lines(batch)
-    loaded_path = f"{root}/sales_enriched"
-    if store.path_exists(spark, loaded_path):
-        loaded = spark.read.parquet(loaded_path).select("line_no")
-        batch = batch.join(loaded, "line_no", "left_anti")
+    if done:
+        loaded = spark.read.parquet(*[f"{root}/sales_enriched/batch={r.tag}" for r in done])
+        batch = batch.join(loaded.select("line_no"), "line_no", "left_anti")
     text = with_missing_as_null(batch)
-    tag = str(upto).replace(" ", "T").replace(":", "")
-    n = write_table(enrich_sales(text, keep=("line_no",)), f"{loaded_path}/batch={tag}")
+    tag = f"{_stamp(hwm)}_{_stamp(upto)}"
+    n = write_table(enrich_sales(text, keep=("line_no",)), f"{root}/sales_enriched/batch={tag}")
     write_table(quarantine_sales(text), f"{root}/sales_quarantine/batch={tag}")
-    store.write_next(spark.createDataFrame([(upto,)], "landed_at timestamp"), f"{root}/_watermark")
+    marks = [(r.upto, r.tag) for r in done] + [(upto, tag)]
+    store.write_next(spark.createDataFrame(marks, "upto timestamp, tag string"), f"{root}/_batches")
     return n
 
 
 def read_loaded_sales(spark: SparkSession, silver_root: str) -> DataFrame:
-    path = f"{silver_root.rstrip('/')}/sales_enriched"
-    return spark.read.parquet(path).select("line_no", *ENRICHED_COLUMNS)
+    """The incrementally loaded silver sales: every committed batch."""
+    root = silver_root.rstrip("/")
+    paths = [f"{root}/sales_enriched/batch={r.tag}" for r in committed_batches(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], "line_no bigint, " + ENRICHED_SCHEMA)
+    return spark.read.parquet(*paths).select("line_no", *ENRICHED_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
