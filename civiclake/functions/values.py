@@ -33,12 +33,10 @@ def to_number(c: Column | str) -> Column:
     """Double from a plain decimal or exponent number, else null.
 
     Spark's own cast accepts forms such as ``12f``, ``1d``, ``NaN`` and
-    ``Infinity``; the explicit pattern rejects them, and overflow to infinity
-    is null as well.
+    ``Infinity``; the explicit pattern rejects them before the cast.
     """
     c = col(c)
-    d = F.when(c.rlike(NUMBER), c.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
 
 def to_locale_number(c: Column | str) -> Column:

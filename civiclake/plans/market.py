@@ -22,11 +22,13 @@ from civiclake.operators.aggregate import median, with_rank
 from civiclake.operators.dedup import content_dedup, distinct_lines
 from civiclake.operators.filters import all_null
 from civiclake.plans.sales import enrich_sales
+from civiclake.session import materialize
 from civiclake.sources.tables import (
     SALES,
     read_landed,
     read_text,
     source_columns,
+    spread,
     with_missing_as_null,
 )
 
@@ -194,8 +196,10 @@ def top_sales(enriched: DataFrame, k: int = 10) -> DataFrame:
 
 def price_rank(enriched: DataFrame) -> DataFrame:
     """Each sale's rank and percentile of price per m² within its (district, year)."""
-    keyed = _keyed(enriched, "arrondissement", "annee").select(
-        "id_mutation", "date_mutation", "arrondissement", "annee", "prix_m2"
+    keyed = materialize(
+        _keyed(enriched, "arrondissement", "annee").select(
+            "id_mutation", "date_mutation", "arrondissement", "annee", "prix_m2"
+        )
     )
     ranked = with_rank(keyed, ["arrondissement", "annee"], "prix_m2")
     pct = F.when(
@@ -267,7 +271,11 @@ def robust_outliers(enriched: DataFrame, threshold: float = 3.5) -> DataFrame:
     per-group medians are small tables joined back to the rows.
     """
     keys = ["arrondissement", "type_local"]
-    rows = _keyed(enriched, "arrondissement")
+    rows = materialize(
+        _keyed(enriched, "arrondissement").select(
+            "id_mutation", "date_mutation", "arrondissement", "type_local", "prix_m2"
+        )
+    )
     med = rows.groupBy(*keys).agg(median("prix_m2").alias("med"))
     dev = rows.join(med, keys, "left").withColumn("_dev", F.abs(F.col("prix_m2") - F.col("med")))
     mad = dev.groupBy(*keys).agg(median("_dev").alias("mad"))
@@ -409,10 +417,10 @@ def price_robust_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_landed(spark, root, SALES).select(
+    raw = read_landed(spark, root, SALES, split=False).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    text = with_missing_as_null(raw)
+    text = with_missing_as_null(spread(raw))
     return stratified_sample(enrich_sales(text, keep=("_file", "_row")))
 
 

@@ -159,31 +159,45 @@ def clean_sales(df: DataFrame) -> DataFrame:
 def typed_sales(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Every sales row with the enriched job's typed columns, before any filter.
 
-    ``keep`` names extra input columns to carry along (``line_no`` ...).
+    ``keep`` names extra input columns to carry along (``line_no`` ...).  The
+    numbers are parsed once in a first projection; the room class and the
+    unit price are derived from the parsed columns in a second one, so each
+    pattern match runs once per cell.
     """
     require_columns(df, ENRICHED_REQUIRED, "sales")
     cols = df.columns
-    date = to_date_ymd("date_mutation")
-    price = to_locale_number("valeur_fonciere")
-    surface = to_locale_number("surface_reelle_bati")
-    rooms = to_locale_number("nombre_pieces_principales")
-    typed = df.select(
+    keep = list(keep)
+    none = F.lit(None)
+    parsed = df.select(
         *[q(c) for c in keep],
-        (q("id_mutation") if "id_mutation" in cols else F.lit(None).cast("string")).alias("id_mutation"),
-        date.alias("date_mutation"),
-        F.year(date).alias("annee"),
+        (q("id_mutation") if "id_mutation" in cols else none.cast("string")).alias("id_mutation"),
+        to_date_ymd("date_mutation").alias("date_mutation"),
         postal_suffix_int("code_postal").alias("arrondissement"),
         q("code_postal"),
         q("type_local"),
+        to_locale_number("surface_reelle_bati").alias("surface_reelle_bati"),
+        to_locale_number("nombre_pieces_principales").alias("nombre_pieces_principales"),
+        to_locale_number("valeur_fonciere").alias("valeur_fonciere"),
+        (to_number("longitude") if "longitude" in cols else none.cast("double")).alias("longitude"),
+        (to_number("latitude") if "latitude" in cols else none.cast("double")).alias("latitude"),
+    )
+    rooms = F.col("nombre_pieces_principales")
+    return parsed.select(
+        *keep,
+        "id_mutation",
+        "date_mutation",
+        F.year("date_mutation").alias("annee"),
+        "arrondissement",
+        "code_postal",
+        "type_local",
         room_class(rooms).alias("typologie"),
-        surface.alias("surface_reelle_bati"),
-        rooms.alias("nombre_pieces_principales"),
-        price.alias("valeur_fonciere"),
-        unit_price(price, surface).alias("prix_m2"),
-        (to_number("longitude") if "longitude" in cols else F.lit(None).cast("double")).alias("longitude"),
-        (to_number("latitude") if "latitude" in cols else F.lit(None).cast("double")).alias("latitude"),
+        "surface_reelle_bati",
+        "nombre_pieces_principales",
+        "valeur_fonciere",
+        unit_price(F.col("valeur_fonciere"), F.col("surface_reelle_bati")).alias("prix_m2"),
+        "longitude",
+        "latitude",
     )
-    return typed
 
 
 def _enriched_filter(price_col: str = "prix_m2", surface_col: str = "surface_reelle_bati") -> Column:

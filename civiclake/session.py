@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -40,3 +40,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables written by a query run, beside the checkpoints."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/civiclake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate result several times: the
+    parsing work runs once, and a lost executor re-reads the copy instead of
+    replaying the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

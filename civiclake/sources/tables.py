@@ -42,9 +42,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame, key: str | None = "line_no") -> DataFrame:
+    """Split a scan that yields fewer tasks than the cluster has cores.
+
+    Cleaning is CPU-bound (pattern matching and parsing on every cell), so a
+    small input stored in one or two splits would run on one or two cores.
+    Such a scan is hash-partitioned by ``key`` over the default parallelism.
+    A large input already has more splits than cores and is left as it is,
+    so this never adds a shuffle to a big scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    if key is not None and key in df.columns:
+        return df.repartition(cores, key)
+    return df.repartition(cores)
+
+
+def read_landed(spark: SparkSession, root: str, name: str, split: bool = True) -> DataFrame:
     """The landed table exactly as stored: raw text, missing tokens included."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if split else df
 
 
 def source_columns(df: DataFrame) -> list[str]:

@@ -13,7 +13,7 @@ from civiclake.operators.graph import bipartite_components
 from civiclake.operators.spatial import count_within, nearest_neighbour
 from civiclake.plans import market, parcels
 from civiclake.plans.sales import enrich_sales
-from civiclake.sources.tables import SALES, read_landed, read_text
+from civiclake.sources.tables import SALES, read_landed, read_text, with_missing_as_null
 
 R = 6371008.8
 
@@ -159,9 +159,13 @@ def test_quantiles_are_ordered_values_of_the_group(spark, small_dir):
 
 def test_no_python_evaluation_and_no_shuffle_in_row_jobs(spark, tiny_dir):
     from civiclake.plans import housing, sales
+    from civiclake.sources.tables import HOUSING
 
-    for df in (sales.sales_clean(spark, tiny_dir), sales.sales_enriched(spark, tiny_dir),
-               housing.housing_programmes(spark, tiny_dir), housing.housing_programmes_wide(spark, tiny_dir)):
+    def unsplit(name):
+        return with_missing_as_null(read_landed(spark, tiny_dir, name, split=False))
+
+    for df in (sales.clean_sales(unsplit(SALES)), sales.enrich_sales(unsplit(SALES)),
+               housing.clean_programmes(unsplit(HOUSING)), housing.clean_programmes_wide(unsplit(HOUSING))):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
