@@ -32,7 +32,7 @@ from civiclake.plans.sales import (
 from civiclake.plans.schools import clean_schools, read_school_export
 from civiclake.plans.waste import state_history
 from civiclake.sources import store
-from civiclake.session import scratch_path
+from civiclake.session import materialize, scratch_path
 from civiclake.sources.csv import write_csv
 from civiclake.sources.tables import (
     ELEMENTARY_SCHOOLS,
@@ -238,7 +238,7 @@ def load_sales_increment(spark: SparkSession, raw: DataFrame, silver_root: str,
     if done:
         loaded = spark.read.parquet(*[f"{root}/sales_enriched/batch={r.tag}" for r in done])
         batch = batch.join(loaded.select("line_no"), "line_no", "left_anti")
-    text = with_missing_as_null(batch)
+    text = materialize(with_missing_as_null(batch))
     tag = f"{_stamp(hwm)}_{_stamp(upto)}"
     n = write_table(enrich_sales(text, keep=("line_no",)), f"{root}/sales_enriched/batch={tag}")
     write_table(quarantine_sales(text), f"{root}/sales_quarantine/batch={tag}")
