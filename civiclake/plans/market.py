@@ -18,7 +18,8 @@ from civiclake.functions.values import (
     to_locale_number,
     utc_date,
 )
-from civiclake.operators.aggregate import median, with_rank
+from civiclake.operators.aggregate import exact_median, with_rank
+from civiclake.operators.joins import join_null_safe
 from civiclake.operators.dedup import content_dedup, distinct_lines
 from civiclake.operators.filters import all_null
 from civiclake.plans.sales import enrich_sales
@@ -102,18 +103,19 @@ def market_mix(raw_text: DataFrame) -> DataFrame:
 
 def price_stats(enriched: DataFrame) -> DataFrame:
     """Price per m² statistics per (district, year, kind of premises)."""
-    return (
-        _keyed(enriched, "arrondissement", "annee")
-        .groupBy("arrondissement", "annee", "type_local")
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.count_distinct("id_mutation").alias("mutations"),
-            median("prix_m2").alias("median_prix_m2"),
-            F.avg("prix_m2").alias("mean_prix_m2"),
-            F.min("prix_m2").alias("min_prix_m2"),
-            F.max("prix_m2").alias("max_prix_m2"),
-            F.sum("surface_reelle_bati").alias("surface"),
-        )
+    keys = ["arrondissement", "annee", "type_local"]
+    rows = _keyed(enriched, "arrondissement", "annee")
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_distinct("id_mutation").alias("mutations"),
+        F.avg("prix_m2").alias("mean_prix_m2"),
+        F.min("prix_m2").alias("min_prix_m2"),
+        F.max("prix_m2").alias("max_prix_m2"),
+        F.sum("surface_reelle_bati").alias("surface"),
+    )
+    med = exact_median(rows, keys, "prix_m2", "median_prix_m2")
+    return join_null_safe(stats, med, keys, "left").select(
+        *keys, "sales", "mutations", "median_prix_m2", "mean_prix_m2", "min_prix_m2", "max_prix_m2", "surface"
     )
 
 
@@ -147,8 +149,9 @@ def monthly_volume(enriched: DataFrame) -> DataFrame:
     stats = rows.groupBy("month", "arrondissement").agg(
         F.count(F.lit(1)).alias("sales"),
         F.count_distinct("id_mutation").alias("mutations"),
-        median("surface_reelle_bati").alias("median_surface"),
     )
+    med = exact_median(rows, ["month", "arrondissement"], "surface_reelle_bati", "median_surface")
+    stats = join_null_safe(stats, med, ["month", "arrondissement"], "left")
     per_sale = (
         rows.where(F.col("id_mutation").isNotNull())
         .groupBy("month", "arrondissement", "id_mutation")
@@ -212,11 +215,11 @@ def price_rank(enriched: DataFrame) -> DataFrame:
 
 
 def yearly_medians(enriched: DataFrame) -> DataFrame:
-    return (
-        _keyed(enriched, "arrondissement", "annee")
-        .groupBy("arrondissement", "annee")
-        .agg(F.count(F.lit(1)).alias("sales"), median("prix_m2").alias("median_prix_m2"))
-    )
+    """Sales and exact median price per m² per (district, year)."""
+    keys = ["arrondissement", "annee"]
+    rows = _keyed(enriched, *keys)
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"))
+    return join_null_safe(counts, exact_median(rows, keys, "prix_m2", "median_prix_m2"), keys, "left")
 
 
 def year_over_year(enriched: DataFrame) -> DataFrame:
@@ -276,9 +279,9 @@ def robust_outliers(enriched: DataFrame, threshold: float = 3.5) -> DataFrame:
             "id_mutation", "date_mutation", "arrondissement", "type_local", "prix_m2"
         )
     )
-    med = rows.groupBy(*keys).agg(median("prix_m2").alias("med"))
+    med = exact_median(rows, keys, "prix_m2", "med")
     dev = rows.join(med, keys, "left").withColumn("_dev", F.abs(F.col("prix_m2") - F.col("med")))
-    mad = dev.groupBy(*keys).agg(median("_dev").alias("mad"))
+    mad = exact_median(dev, keys, "_dev", "mad")
     z = F.when(F.col("mad") != 0, (F.col("prix_m2") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))
     scored = rows.join(med.join(mad, keys), keys, "left").withColumn("robust_z", z)
     return scored.where(F.abs(F.col("robust_z")) > threshold).select(

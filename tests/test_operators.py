@@ -173,3 +173,26 @@ def test_no_python_evaluation_and_no_shuffle_in_row_jobs(spark, tiny_dir):
 
 def test_data_dir_is_set():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_exact_median_and_ranks_with_a_hot_group(spark):
+    import statistics
+
+    from civiclake.operators.aggregate import exact_median, with_rank
+
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(3000)]
+    rows += [("small", v) for v in (5.0, 1.0, 3.0, 3.0)] + [("one", 7.0)] + [("nulls", None)]
+    rows += [(None, 2.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}
+    ranked = with_rank(df.where("v IS NOT NULL"), ["g"], "v").collect()
+    for r in ranked:
+        vs = groups[r.g]
+        assert r.rank_asc == 1 + sum(1 for x in vs if x < r.v)
+        assert r.group_size == len(vs)
