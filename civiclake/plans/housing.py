@@ -247,3 +247,52 @@ def housing_by_landlord_top5(spark: SparkSession, root: str) -> DataFrame:
 
 def housing_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     return cast_failures(read_text(spark, root, HOUSING))
+
+
+# Programme fields compared between successive versions of a programme.
+REVISION_FIELDS = ("annee", "arrondissement", "code_postal", "adresse", "ville", "bailleur",
+                   "mode_realisation", *COUNTS)
+
+
+def programme_revisions(raw_text: DataFrame) -> DataFrame:
+    """Fields that changed between successive exports of the same programme.
+
+    Each export's version of a programme is its last line in that export
+    (greatest ``line_no`` at one ``landed_at``).  Versions are ordered by
+    landing time per programme, a handful per programme, and each field whose
+    text differs from the previous version (nulls equal) gives one row.
+    """
+    renamed = rename_present(raw_text, LABELS)
+    fields = [c for c in REVISION_FIELDS if c in renamed.columns]
+    versions = renamed.where(F.col("id_programme").isNotNull())
+    w_export = Window.partitionBy("id_programme", "landed_at").orderBy(F.col("line_no").desc())
+    per_export = (
+        versions.withColumn("_rn", F.row_number().over(w_export)).where(F.col("_rn") == 1).drop("_rn")
+    )
+    w = Window.partitionBy("id_programme").orderBy("landed_at")
+    paired = per_export.select(
+        "id_programme",
+        F.lag("landed_at").over(w).alias("from_landed_at"),
+        F.col("landed_at").alias("to_landed_at"),
+        *[F.lag(c).over(w).alias(f"_old_{c}") for c in fields],
+        *[F.col(c).alias(f"_new_{c}") for c in fields],
+    ).where(F.col("from_landed_at").isNotNull())
+    changes = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_old_{c}").alias("old_value"),
+                F.col(f"_new_{c}").alias("new_value"),
+            )
+            for c in fields
+        ]
+    )
+    return (
+        paired.select("id_programme", "from_landed_at", "to_landed_at", F.explode(changes).alias("c"))
+        .where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
+        .select("id_programme", "c.column_name", "from_landed_at", "to_landed_at", "c.old_value", "c.new_value")
+    )
+
+
+def housing_programme_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return programme_revisions(read_text(spark, root, HOUSING))
