@@ -22,7 +22,7 @@ from civiclake.operators.aggregate import exact_median, with_rank
 from civiclake.operators.joins import join_null_safe
 from civiclake.operators.dedup import content_dedup, distinct_lines
 from civiclake.operators.filters import all_null
-from civiclake.plans.sales import enrich_sales
+from civiclake.plans.sales import enrich_sales, read_residential_sales
 from civiclake.session import materialize
 from civiclake.sources.tables import (
     SALES,
@@ -364,7 +364,7 @@ def late_arrivals(raw_text: DataFrame) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, root: str, keep=()) -> DataFrame:
-    return enrich_sales(read_text(spark, root, SALES), keep=keep)
+    return enrich_sales(read_residential_sales(spark, root), keep=keep)
 
 
 def approx_distinct_mutations(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from civiclake.operators.dedup import distinct_lines
 from civiclake.operators.graph import bipartite_components
 from civiclake.plans.market import header_line
-from civiclake.plans.sales import enrich_sales
-from civiclake.sources.tables import SALES, read_landed, read_text
+from civiclake.plans.sales import enrich_sales, read_residential_sales
+from civiclake.sources.tables import SALES, read_landed
 
 
 def parcel_sales(raw_text: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def mutation_components(raw: DataFrame) -> DataFrame:
 
 
 def repeat_sales_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_pairs(parcel_sales(read_text(spark, root, SALES)))
+    return repeat_pairs(parcel_sales(read_residential_sales(spark, root)))
 
 
 def parcel_mutation_components(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from civiclake.plans.housing import (
     read_housing_export,
 )
 from civiclake.plans.sales import (
+    read_residential_sales,
     ENRICHED_COLUMNS,
     ENRICHED_SCHEMA,
     clean_sales,
@@ -272,7 +273,7 @@ def sales_housing_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_silver_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    enriched = enrich_sales(read_text(spark, root, SALES))
+    enriched = enrich_sales(read_residential_sales(spark, root))
     return write_partitioned_by_year(enriched, _scratch(spark, "sales-by-year"))
 
 

@@ -25,7 +25,13 @@ from civiclake.functions.values import to_date_ymd, to_locale_number, to_number
 from civiclake.operators.filters import all_null, any_not_null, is_header_repeat
 from civiclake.operators.schema import q, require_columns
 from civiclake.sources.csv import has_column, read_export
-from civiclake.sources.tables import SALES, read_text, source_columns
+from civiclake.sources.tables import (
+    SALES,
+    read_landed,
+    read_text,
+    source_columns,
+    with_missing_as_null,
+)
 
 # Columns of the clean sales table, in output order (each only if the input has it).
 CLEAN_COLUMNS = (
@@ -250,17 +256,51 @@ def quarantine_sales(df: DataFrame) -> DataFrame:
     return df.select("line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def residential_prefilter(columns: Iterable[str]) -> Column | None:
+    """Conditions on the raw export text that every kept residential row meets.
+
+    A Paris postal code (75001-75020 at the start) lies in ``['75001', '75021')``
+    as text, and the kinds of sale and premises are fixed sets.  No missing-value
+    token meets these conditions, so they can run on the raw text before the
+    token mapping, where Spark pushes them into the Parquet scan (row groups
+    whose statistics exclude them are skipped).  The jobs still apply their
+    exact rules afterwards.
+    """
+    cols = set(columns)
+    conds = []
+    if "code_postal" in cols:
+        conds.append((F.col("code_postal") >= F.lit("75001")) & (F.col("code_postal") < F.lit("75021")))
+    if "nature_mutation" in cols:
+        conds.append(F.col("nature_mutation").isin(*SALE_NATURES))
+    if "type_local" in cols:
+        conds.append(F.col("type_local").isin(*HOUSING_PREMISES))
+    if not conds:
+        return None
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
+def read_residential_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The landed sales register as text, narrowed at the scan to rows that can be
+    Paris residential sales."""
+    raw = read_landed(spark, root, SALES)
+    pre = residential_prefilter(raw.columns)
+    return with_missing_as_null(raw.where(pre) if pre is not None else raw)
+
+
 # ---------------------------------------------------------------- queries
 
 
 def sales_clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean silver sales from the landed sales register under ``root``."""
-    return clean_sales(read_text(spark, root, SALES))
+    return clean_sales(read_residential_sales(spark, root))
 
 
 def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Enriched silver sales from the landed sales register under ``root``."""
-    return enrich_sales(read_text(spark, root, SALES))
+    return enrich_sales(read_residential_sales(spark, root))
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
