@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import join_null_safe
+from civiclake.session import materialize
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -43,7 +44,9 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vc = value_counts(df, keys, value)
-    sliced = vc.repartitionByRange(parts, *keys, value).withColumn("_p", F.spark_partition_id())
+    # The slice number is fixed in a checkpointed copy: range bounds come from a
+    # sample, and every later step must see each row in the same slice.
+    sliced = materialize(vc.repartitionByRange(parts, *keys, value).withColumn("_p", F.spark_partition_id()))
     slice_w = Window.partitionBy("_p", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(slice_w), F.lit(0)))
     totals = sliced.groupBy("_p", *keys).agg(F.sum("_n").alias("_s"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.dedup import distinct_lines
 from civiclake.operators.graph import bipartite_components
+from civiclake.operators.sequence import with_neighbour
 from civiclake.plans.market import header_line
 from civiclake.plans.sales import enrich_sales, read_residential_sales
 from civiclake.sources.tables import SALES, read_landed
@@ -29,33 +30,27 @@ def parcel_sales(raw_text: DataFrame) -> DataFrame:
 def repeat_pairs(per_sale: DataFrame) -> DataFrame:
     """Consecutive sales of each parcel with the annualised change in price per m².
 
-    The window is partitioned by parcel over one row per (parcel, sale), so a
-    partition holds the few sales of one parcel, not its lot rows.
+    Sales of a parcel are ordered by date, then sale id; the next sale is
+    found with range-partitioned slices, so a parcel sold very often is still
+    spread over many tasks.
     """
-    w = Window.partitionBy("id_parcelle").orderBy("sale_date", "id_mutation")
-    nxt = per_sale.select(
-        "id_parcelle",
-        F.col("id_mutation").alias("from_mutation"),
-        F.lead("id_mutation").over(w).alias("to_mutation"),
-        F.col("sale_date").alias("from_date"),
-        F.lead("sale_date").over(w).alias("to_date"),
-        F.col("prix_m2").alias("from_prix_m2"),
-        F.lead("prix_m2").over(w).alias("to_prix_m2"),
-        F.lead(F.lit(1)).over(w).alias("_has_next"),
-    ).where(F.col("_has_next").isNotNull())
-    days = F.datediff("to_date", "from_date")
-    ratio = F.col("to_prix_m2") / F.col("from_prix_m2")
+    nxt = with_neighbour(
+        per_sale, ["id_parcelle"], ["sale_date", "id_mutation"],
+        ["id_mutation", "sale_date", "prix_m2"], "next", "to_",
+    ).where(F.col("to_exists"))
+    days = F.datediff("to_sale_date", "sale_date")
+    ratio = F.col("to_prix_m2") / F.col("prix_m2")
     change = F.when(days != 0, F.pow(ratio, F.lit(365.25) / days) - 1)
     finite = F.when(~F.isnan(change) & (F.abs(change) != F.lit(float("inf"))), change)
     return nxt.select(
         "id_parcelle",
-        "from_mutation",
-        "to_mutation",
-        "from_date",
-        "to_date",
+        F.col("id_mutation").alias("from_mutation"),
+        F.col("to_id_mutation").alias("to_mutation"),
+        F.col("sale_date").alias("from_date"),
+        F.col("to_sale_date").alias("to_date"),
         days.cast("int").alias("days"),
-        "from_prix_m2",
-        "to_prix_m2",
+        F.col("prix_m2").alias("from_prix_m2"),
+        F.col("to_prix_m2"),
         finite.alias("annual_change"),
     )
 
