@@ -95,20 +95,3 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         .cast("double")
         .alias(name)
     )
-
-
-def median_by(df: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
-    """Exact medians of several columns per group, joined on the group keys.
-
-    ``columns`` maps an output name to the column whose median it is.
-    """
-    out = None
-    for name, c in columns.items():
-        m = exact_median(df, keys, c, name)
-        out = m if out is None else join_null_safe(out, m, list(keys), "full")
-    return out
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-

@@ -31,7 +31,7 @@ from civiclake.plans.sales import (
     read_sales_export,
 )
 from civiclake.plans.schools import clean_schools, read_school_export
-from civiclake.plans.waste import state_history
+from civiclake.plans.waste import read_waste_export, state_history
 from civiclake.sources import store
 from civiclake.session import materialize, scratch_path
 from civiclake.sources.csv import write_csv
@@ -65,6 +65,7 @@ def csv_reader(spark: SparkSession, root: str) -> Reader:
         ELEMENTARY_SCHOOLS: read_school_export,
         NURSERY_SCHOOLS: read_school_export,
         GREEN_SPACES: read_green_export,
+        WASTE_POINTS: read_waste_export,
     }
 
     def read(name: str) -> DataFrame:

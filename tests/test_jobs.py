@@ -193,3 +193,32 @@ def test_blank_rows_are_dropped_from_waste_points(spark):
     out = clean_waste_points(table(spark, WASTE_COLS, [(None,) * 5, ("W1", "5e", None, None, None)]))
     assert out.count() == 1
     assert out.where(F.col("pavda_id") == "W1").count() == 1
+
+
+def test_schema_and_filter_operators(spark):
+    from civiclake.operators.filters import (
+        drop_blank_rows,
+        drop_null_keys,
+        drop_repeated_headers,
+        filter_between,
+        filter_in_set,
+        filter_outlier_bounds,
+    )
+    from civiclake.operators.schema import ensure_columns, rename_present, select_present, select_required
+
+    df = table(spark, ["a", "b"], [("x", "1"), (None, None), ("a", "b"), ("y", None)])
+    assert drop_blank_rows(df).count() == 3
+    assert drop_repeated_headers(df, "a").count() == 3
+    assert drop_null_keys(df, ["b"]).count() == 2
+    assert filter_in_set(df, "a", ["x", "y"]).count() == 2
+    nums = spark.createDataFrame([(5, 1.0), (21, 2.0), (None, 3.0), (1, 9.5)], "d int, s double")
+    assert filter_between(nums, "d", 1, 20).count() == 2
+    assert filter_outlier_bounds(nums, {"d": (1, 20), "s": (0.0, 5.0)}).count() == 1
+    assert select_present(df, ["b", "zz", "a"]).columns == ["b", "a"]
+    with pytest.raises(ValueError, match="zz"):
+        select_required(df, ["a", "zz"])
+    assert rename_present(df, {"a": "alpha", "q": "w"}).columns[1] == "alpha"
+    with pytest.raises(ValueError):
+        rename_present(df, {"a": "b"})
+    added = ensure_columns(df, {"c": "int", "a": "string"})
+    assert added.columns[-1] == "c" and dict(added.dtypes)["c"] == "int"
