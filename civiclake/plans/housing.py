@@ -14,7 +14,7 @@ from civiclake.functions.codes import is_paris_postal, postal_suffix_int
 from civiclake.functions.values import to_whole_number
 from civiclake.operators.schema import q, rename_present, require_columns, select_present
 from civiclake.sources.csv import has_column, read_export
-from civiclake.sources.tables import HOUSING, read_text
+from civiclake.sources.tables import HOUSING, read_landed, read_text, with_missing_as_null
 
 # Display labels of the portal export and the canonical names they map to.
 LABELS = {
@@ -214,15 +214,31 @@ def cast_failures(df: DataFrame) -> DataFrame:
     )
 
 
+def read_paris_housing(spark: SparkSession, root: str) -> DataFrame:
+    """The landed programmes as text, narrowed at the scan to Paris postal codes.
+
+    A code that starts with 75001-75020 lies in ``['75001', '75021')`` as text
+    and no missing-value token does, so the range runs on the raw text, where
+    Spark pushes it into the Parquet reader; the jobs still apply the exact rule.
+    """
+    raw = read_landed(spark, root, HOUSING)
+    for name in ("code_postal", "Code postal"):
+        if name in raw.columns:
+            c = F.col(f"`{name}`")
+            raw = raw.where((c >= F.lit("75001")) & (c < F.lit("75021")))
+            break
+    return with_missing_as_null(raw)
+
+
 # ---------------------------------------------------------------- queries
 
 
 def housing_programmes(spark: SparkSession, root: str) -> DataFrame:
-    return clean_programmes(read_text(spark, root, HOUSING))
+    return clean_programmes(read_paris_housing(spark, root))
 
 
 def housing_programmes_wide(spark: SparkSession, root: str) -> DataFrame:
-    return clean_programmes_wide(read_text(spark, root, HOUSING))
+    return clean_programmes_wide(read_paris_housing(spark, root))
 
 
 def housing_by_district_year(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +262,7 @@ def housing_by_landlord_top5(spark: SparkSession, root: str) -> DataFrame:
 
 
 def housing_cast_failures(spark: SparkSession, root: str) -> DataFrame:
-    return cast_failures(read_text(spark, root, HOUSING))
+    return cast_failures(read_paris_housing(spark, root))
 
 
 # Programme fields compared between successive versions of a programme.
