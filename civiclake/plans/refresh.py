@@ -286,7 +286,10 @@ def housing_programmes_latest(spark: SparkSession, root: str) -> DataFrame:
         state = merge_latest(spark, state_root, raw.where(in_batch("year", start)), "id_programme")
     if state is None:
         state = raw.limit(0)
-    return latest_programmes(state)
+    silver = f"{state_root}/silver"
+    programmes = latest_programmes(state)
+    write_table(programmes, silver)
+    return spark.read.schema(programmes.schema).parquet(silver)
 
 
 def pavda_points_latest_merged(spark: SparkSession, root: str) -> DataFrame:
