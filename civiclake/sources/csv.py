@@ -17,8 +17,11 @@ from civiclake.sources.tables import with_missing_as_null
 _BOM = "\ufeff"  # byte-order mark some exports start with
 
 # Options that keep text exactly as exported: RFC 4180 quoting with doubled
-# quotes, no trimming, no type inference.
+# quotes, no trimming, no type inference.  With several files, every header is
+# checked against the first one, so files whose columns come in another order
+# fail instead of being read by position.
 _READ_OPTIONS = {
+    "enforceSchema": "false",
     "header": "true",
     "escape": '"',
     "quote": '"',
