@@ -89,3 +89,20 @@ def test_landing_and_refresh_from_csv(spark, folder):
     assert read("colleges").count() == 4
     with pytest.raises(Exception):
         refresh_silver(spark, read, os.path.join(folder, "silver"))
+
+
+def test_files_with_reordered_headers_fail(spark, folder):
+    os.makedirs(os.path.join(folder, "two"))
+    write_file(os.path.join(folder, "two"), "a.csv", "x;y\n1;2\n")
+    write_file(os.path.join(folder, "two"), "b.csv", "y;x\n3;4\n")
+    with pytest.raises(Exception):
+        read_csv_text(spark, os.path.join(folder, "two"), sep=";").collect()
+
+
+def test_command_line_refresh(spark, folder, tiny_dir):
+    from civiclake.__main__ import main
+
+    main(["refresh", "--bronze", tiny_dir, "--silver", os.path.join(folder, "silver")])
+    written = spark.read.parquet(os.path.join(folder, "silver", "schools_middle"))
+    assert written.columns == ["arr_num", "arr_insee", "arr_libelle", "nom_etablissement"]
+    assert written.count() > 0
