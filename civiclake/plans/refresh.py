@@ -88,6 +88,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(obs.get["rows"])
 
 
+def audit_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row count of each named table, as one (table_name, rows) row per table.
+
+    The counts are one global aggregate per table, combined in a single plan.
+    """
+    parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _report(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "job string, rows bigint")
 

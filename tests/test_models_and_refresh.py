@@ -94,3 +94,9 @@ def test_stream_restart_loads_each_line_once(spark, tiny_dir):
     assert out.count() == out.select("line_no").distinct().count()
     raw = read_landed(spark, tiny_dir, SALES).dropDuplicates(["line_no"])
     assert out.count() == enrich_sales(with_missing_as_null(raw)).count()
+
+
+def test_audit_rows_counts_each_table(spark, tiny_dir):
+    tables = {name: read_landed(spark, tiny_dir, name) for name in (SALES, HOUSING)}
+    got = {r.table_name: r.rows for r in refresh.audit_rows(tables).collect()}
+    assert got == {name: df.count() for name, df in tables.items()}
