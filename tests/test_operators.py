@@ -196,3 +196,13 @@ def test_exact_median_and_ranks_with_a_hot_group(spark):
         vs = groups[r.g]
         assert r.rank_asc == 1 + sum(1 for x in vs if x < r.v)
         assert r.group_size == len(vs)
+
+
+def test_residential_filters_reach_the_parquet_scan(spark, tiny_dir):
+    from civiclake.plans import housing, sales
+
+    for df in (sales.sales_enriched(spark, tiny_dir), housing.housing_programmes(spark, tiny_dir)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
+        assert scan and "GreaterThanOrEqual(code_postal,75001)" in scan[0], scan
+        assert "LessThan(code_postal,75021)" in scan[0]
