@@ -15,6 +15,7 @@ a ``doc_id`` are packed one by one; an empty table gives no pieces.  Columns oth
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,10 @@ from civiclake.llm.blocks import count_blocks, in_blocks
 from civiclake.llm.text import filled, split_words
 
 SEQUENCE = 4096
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 END = 2
+TEXTS_AT_ONCE = 4096  # the tokenizer's results are large objects
+RUNS_AT_ONCE = 1 << 18  # bounds the memory of index arrays
 
 # Sentence marks that a tokenizer parts from the letter or digit before them.
 TAIL = r"^(?P<core>.*[\p{L}\p{N}])(?P<tail>[.,!*$%&#|;:?]+)$"
@@ -46,9 +49,13 @@ class TextEncoder:
         self.by_word = self._flat(["a b,"])[0].tolist() == self._flat(["a", "b", ","])[0].tolist()
 
     def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for x in found for i in x), np.uint32, int(length.sum())), length
+        ids, length = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for part in range(0, len(texts), TEXTS_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(texts[part : part + TEXTS_AT_ONCE], add_special_tokens=False)
+            found = [x.ids for x in encoded]
+            length.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(length[-1].sum())))
+        return np.concatenate(ids), np.concatenate(length)
 
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words: letter case and sentence marks are set apart first."""
@@ -84,8 +91,16 @@ def _gather(values: np.ndarray, length: np.ndarray, order: np.ndarray) -> tuple[
     """Runs of ``values`` of the given lengths, put in ``order``."""
     start = np.cumsum(length) - length
     taken = length[order]
-    shift = start[order] - (np.cumsum(taken) - taken)
-    return values[np.repeat(shift, taken) + np.arange(int(taken.sum()))], taken
+    found = np.empty(int(taken.sum()), values.dtype)
+    done = 0
+    for part in range(0, len(order), RUNS_AT_ONCE):
+        width = taken[part : part + RUNS_AT_ONCE]
+        ends = np.cumsum(width)
+        n = int(ends[-1])
+        shift = start[order[part : part + RUNS_AT_ONCE]] - (ends - width)
+        found[done : done + n] = values[np.repeat(shift, width) + np.arange(n)]
+        done += n
+    return found, taken
 
 
 @lru_cache(maxsize=1)

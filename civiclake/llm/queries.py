@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import line_dedup, mixing, packing, quality, simhash
+from civiclake.llm import interpolation, line_dedup, mixing, packing, quality, simhash
 from civiclake.session import materialize
 from civiclake.sources.tables import table_path
 
@@ -32,6 +32,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability, learned from all but one fifth of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text", (~fifth(1)).alias("trains"))
+    scored = interpolation.score_texts(docs, "trains")
+    return scored.select("doc_id", fifth(1).alias("held_out"), *scored.columns[1:])
+
+
 def quality_network(spark: SparkSession, root: str) -> quality.ByteNetwork:
     """Trained on the labelled documents outside the held-out fifth."""
     return quality.train(read(spark, root, "documents"), read(spark, root, "labels"), ~fifth(0))
