@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import interpolation, line_dedup, mixing, packing, quality, simhash
+from civiclake.llm import (
+    hash_search,
+    interpolation,
+    line_dedup,
+    mixing,
+    packing,
+    pivot_search,
+    quality,
+    simhash,
+)
 from civiclake.session import materialize
 from civiclake.sources.tables import table_path
 
@@ -39,6 +48,16 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", fifth(1).alias("held_out"), *scored.columns[1:])
 
 
+def largest_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth vector with all others."""
+    return pivot_search.largest_products(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return hash_search.nearest_vectors(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def quality_network(spark: SparkSession, root: str) -> quality.ByteNetwork:
     """Trained on the labelled documents outside the held-out fifth."""
     return quality.train(read(spark, root, "documents"), read(spark, root, "labels"), ~fifth(0))
