@@ -15,6 +15,7 @@ from civiclake.llm import (
     packing,
     pivot_search,
     quality,
+    secrets,
     simhash,
 )
 from civiclake.session import materialize
@@ -48,6 +49,17 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", fifth(1).alias("held_out"), *scored.columns[1:])
 
 
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds credentials, alone or with parts that complete them."""
+    found = secrets.find_secrets(read(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        *(secrets.count_of("base", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(secrets.listed("base"), 256).alias("base_sha256"),
+        secrets.listed("spans").alias("spans"),
+    )
+
+
 def largest_inner_products(spark: SparkSession, root: str) -> DataFrame:
     """The five largest integer inner products of every fiftieth vector with all others."""
     return pivot_search.largest_products(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
