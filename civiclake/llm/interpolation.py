@@ -25,51 +25,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.text import filled, in_chunks, split_words
+from civiclake.llm.encoding import by_shard, encode
 from civiclake.session import materialize
 
-CHUNK_BYTES = 8 << 20
 TOKENS_A_SHARD = 1_000_000
-END_HASH = 0x2545F4914F6CDD1D  # stands for the end of a text, which is no word
 BUCKETS = 24
 LEVELS = 64  # probabilities are rounded to half powers of two for learning weights
 CELLS = BUCKETS * LEVELS * LEVELS
 PRIOR = 5.0  # tokens' worth of even weights in each bucket
 
 
-def encode(docs: DataFrame, trains: str) -> DataFrame:
-    """One row per block: its documents, their tokens as numbers, and the words' hashes."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, table in enumerate(in_chunks(batches, CHUNK_BYTES)):
-            words, starts = split_words(pc.ascii_lower(filled(table["text"])))
-            words = words.dictionary_encode()
-            tokens = np.insert(words.indices.to_numpy().astype(np.uint32) + 1, starts[1:], 0)
-            hashes = [END_HASH] + [xxhash.xxh3_64_intdigest(w.as_py()) for w in words.dictionary]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "block": [first + number],
-                    "doc_ids": pa.array([table["doc_id"].to_pylist()], pa.list_(table["doc_id"].type)),
-                    "trains": [pc.fill_null(table[trains], False).to_pylist()],
-                    "lengths": [np.diff(starts) + 1],
-                    "tokens": pa.array([tokens.tobytes()], pa.binary()),
-                    "words": pa.array([np.array(hashes, np.uint64).tobytes()], pa.binary()),
-                }
-            )
-
-    schema = (
-        f"block bigint, doc_ids array<{kind}>, trains array<boolean>, lengths array<bigint>, tokens binary, words binary"
-    )
-    return docs.select("doc_id", "text", trains).mapInArrow(encoded, schema)
-
-
 @dataclass
 class Block:
     """The tokens of a block with the word before each (the end token before a text)."""
@@ -89,7 +57,7 @@ class Block:
         words = np.frombuffer(row["words"], np.uint64)
         before = np.concatenate([[0], tokens[:-1]])
         pairs, pair = np.unique(before * len(words) + tokens, return_inverse=True)
-        return cls(lengths, np.repeat(np.array(row["trains"], bool), lengths), tokens, before, words, pairs, pair)
+        return cls(lengths, np.repeat(np.array([bool(x) for x in row["trains"]]), lengths), tokens, before, words, pairs, pair)
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the distinct words and of the distinct pairs."""
@@ -106,12 +74,6 @@ class Block:
         )
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts each shard's keys together, and where each shard begins."""
-    shard = (keys % np.uint64(n_shards)).astype(np.int64)
-    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=n_shards))])
-
-
 def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
     """The answers to every block: block, shard, pairs (or words), totals.
 
@@ -122,7 +84,7 @@ def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
         for row in (r for b in batches for r in b.to_pylist()):
             block, rows = Block.of(row), []
             for pairs, keys, counts in zip((False, True), block.keys(), block.counts()):
-                order, at = _by_shard(keys, n_shards)
+                order, at = by_shard(keys, n_shards)
                 keys, counts = keys[order], counts[order].astype(np.uint32)
                 for s in np.flatnonzero(np.diff(at)).tolist():
                     part = slice(at[s], at[s + 1])
@@ -162,7 +124,7 @@ def _totals(block: Block, answers: pa.Table, n_shards: int) -> tuple[np.ndarray,
     for pairs, keys in zip((False, True), block.keys()):
         given = answers.filter(pc.equal(answers["pairs"], pairs))["totals"].to_pylist()
         totals = np.empty(len(keys), np.int64)
-        totals[_by_shard(keys, n_shards)[0]] = np.frombuffer(b"".join(given), np.int64)
+        totals[by_shard(keys, n_shards)[0]] = np.frombuffer(b"".join(given), np.int64)
         found.append(totals)
     return found[0], found[1]
 
@@ -219,7 +181,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
     log10 probability under single-word counts raised by a half, ``score`` the model's.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = materialize(encode(docs, trains))
+    blocks = materialize(encode(docs.select("doc_id", "text", F.col(trains).alias("trains"))))
     n_shards = 1 + (blocks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // 4 // TOKENS_A_SHARD
     answers = materialize(total_counts(blocks, n_shards))
     n_tokens, n_types = (x or 0 for x in answers.agg(F.sum("n_tokens"), F.sum("n_types")).first())
@@ -247,7 +209,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
         first = np.cumsum(own.lengths) - own.lengths
         return pa.table(
             {
-                "doc_id": pa.array(row["doc_ids"], block["doc_ids"].type.value_type),
+                "doc_id": pa.array(row["doc_id"], block["doc_id"].type.value_type),
                 "n_tokens": own.lengths,
                 "n_known": np.add.reduceat((word > 0).astype(np.int64), first),
                 "train_tokens": np.full(len(first), n_tokens),
