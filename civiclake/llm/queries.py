@@ -13,6 +13,7 @@ from civiclake.llm import (
     line_dedup,
     mixing,
     packing,
+    passages,
     pivot_search,
     quality,
     secrets,
@@ -103,3 +104,8 @@ def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's line counts and the digest of its text without common lines."""
     kept = line_dedup.dedup_lines(read(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words and more that recur in other documents."""
+    return passages.repeated_passages(read(spark, root, "documents"))
