@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from civiclake.llm.text import filled, in_chunks, split_words
@@ -19,12 +21,20 @@ BLOCK_BITS = 23  # of a block's number within its partition
 END_HASH = 0x2545F4914F6CDD1D  # stands for the end of a text, which is no word
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def encode(docs: DataFrame) -> DataFrame:
     """One row per block of documents.
 
     ``tokens`` (unsigned 32-bit) are the words of all its texts in lower case, each text
     followed by token 0; ``lengths`` counts each text's tokens; ``words`` (unsigned 64-bit)
-    has the hash of every token.  Columns other than ``text`` become arrays.  Write the
+    has the hash of every token.  Both are packed.  Columns other than ``text`` become arrays.  Write the
     result before using it twice: blocks are numbered as the rows come.
     """
     carried = [f for f in docs.schema.fields if f.name != "text"]
@@ -44,8 +54,8 @@ def encode(docs: DataFrame) -> DataFrame:
                     "block": pa.array([first + number], pa.int64()),
                     **{k: pa.ListArray.from_arrays(whole, v) for k, v in columns.items()},
                     "lengths": [np.diff(starts) + 1],
-                    "tokens": pa.array([tokens.tobytes()], pa.binary()),
-                    "words": pa.array([hashes.tobytes()], pa.binary()),
+                    "tokens": pa.array([pack(tokens)], pa.binary()),
+                    "words": pa.array([pack(hashes)], pa.binary()),
                 }
             )
 
@@ -55,6 +65,10 @@ def encode(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(encoded, StructType([own[0], *arrays, *own[1:]]))
 
 
+def count_tokens(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x))).first()[0] or 0
+
+
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts each shard's keys together, and where each shard begins."""
     shard = (keys % np.uint64(n_shards)).astype(np.int64)

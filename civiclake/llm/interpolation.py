@@ -27,8 +27,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from civiclake.llm.encoding import by_shard, encode
+from civiclake.llm.encoding import by_shard, count_tokens, encode, pack, unpack
 from civiclake.session import materialize
 
 TOKENS_A_SHARD = 1_000_000
@@ -53,10 +54,11 @@ class Block:
     @classmethod
     def of(cls, row: dict) -> Block:
         lengths = np.array(row["lengths"], np.int64)
-        tokens = np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
-        words = np.frombuffer(row["words"], np.uint64)
+        tokens = unpack(row["tokens"], np.uint32).astype(np.int64)
+        words = unpack(row["words"], np.uint64) if "words" in row else np.empty(0, np.uint64)
+        n_words = int(tokens.max()) + 1
         before = np.concatenate([[0], tokens[:-1]])
-        pairs, pair = np.unique(before * len(words) + tokens, return_inverse=True)
+        pairs, pair = np.unique(before * n_words + tokens, return_inverse=True)
         return cls(lengths, np.repeat(np.array([bool(x) for x in row["trains"]]), lengths), tokens, before, words, pairs, pair)
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +76,21 @@ class Block:
         )
 
 
+def _shorten(keys: np.ndarray, n_shards: int) -> bytes:
+    """Six bytes of each key besides those that chose its shard.
+
+    A shard has about ``TOKENS_A_SHARD`` keys whatever the size of the corpus, so two of
+    them are alike about once in 300 million keys.
+    """
+    return (keys // np.uint64(n_shards)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _lengthen(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // 6, 8), np.uint8)
+    keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return keys.view("<u8").ravel()
+
+
 def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
     """The answers to every block: block, shard, pairs (or words), totals.
 
@@ -88,26 +105,25 @@ def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
                 keys, counts = keys[order], counts[order].astype(np.uint32)
                 for s in np.flatnonzero(np.diff(at)).tolist():
                     part = slice(at[s], at[s + 1])
-                    rows.append((row["block"], s, pairs, keys[part].tobytes(), counts[part].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
-                ["block", "shard", "pairs", "keys", "counts"],
-            )
+                    rows.append((row["block"], s, pairs, _shorten(keys[part], n_shards), pack(counts[part])))
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "shard", "pairs", "keys", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
         out = []
         for pairs in (False, True):
             asked = table.filter(pc.equal(table["pairs"], pairs))
-            keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
-            counts = np.frombuffer(b"".join(asked["counts"].to_pylist()), np.uint32)
+            keys = _lengthen(b"".join(asked["keys"].to_pylist()))
+            counts = np.concatenate([np.empty(0), *(unpack(x, np.uint32) for x in asked["counts"].to_pylist())])
             distinct, place = np.unique(keys, return_inverse=True)
             totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
-            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)
+            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 6)
             parts = np.split(totals[place], ends[:-1]) if len(ends) else []
             known = [] if pairs or not parts else [(int(totals.sum()), int((totals > 0).sum()))]
             known += [(0, 0)] * (len(parts) - len(known))
             for block, shard, part, stats in zip(asked["block"].to_pylist(), asked["shard"].to_pylist(), parts, known):
-                out.append((block, shard, pairs, part.tobytes(), *stats))
+                out.append((block, shard, pairs, pack(part), *stats))
         kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64())
         names = ["block", "shard", "pairs", "totals", "n_tokens", "n_types"]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
@@ -118,15 +134,28 @@ def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def _totals(block: Block, answers: pa.Table, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The corpus's counts of the block's distinct words and pairs."""
-    answers, found = answers.sort_by("shard"), []
-    for pairs, keys in zip((False, True), block.keys()):
-        given = answers.filter(pc.equal(answers["pairs"], pairs))["totals"].to_pylist()
-        totals = np.empty(len(keys), np.int64)
-        totals[by_shard(keys, n_shards)[0]] = np.frombuffer(b"".join(given), np.int64)
-        found.append(totals)
-    return found[0], found[1]
+def with_totals(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """``blocks`` with the corpus's counts of their distinct words and pairs.
+
+    The hashes of the words, which only served to ask for the counts, are left out.
+    """
+
+    def resolve(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block, answers = Block.of(table.to_pylist()[0]), answers.sort_by("shard")
+        for pairs, keys in zip((False, True), block.keys()):
+            given = answers.filter(pc.equal(answers["pairs"], pairs))["totals"].to_pylist()
+            totals = np.empty(len(keys), np.int64)
+            totals[by_shard(keys, n_shards)[0]] = np.concatenate([unpack(x, np.int64) for x in given])
+            table = table.append_column("pair_totals" if pairs else "word_totals", pa.array([pack(totals)], pa.binary()))
+        for name in ("n_tokens", "n_types"):
+            table = table.append_column(name, pa.array([pc.sum(answers[name]).as_py()], pa.int64()))
+        return table.drop_columns(["words"])
+
+    kept = [f for f in blocks.schema.fields if f.name != "words"]
+    totals = [StructField(x, BinaryType()) for x in ("word_totals", "pair_totals")]
+    sums = [StructField(x, LongType()) for x in ("n_tokens", "n_types")]
+    both = blocks.groupBy("block").cogroup(total_counts(blocks, n_shards).groupBy("block"))
+    return both.applyInArrow(resolve, StructType([*kept, *totals, *sums]))
 
 
 def _bucket(times_seen: np.ndarray) -> np.ndarray:
@@ -181,35 +210,37 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
     log10 probability under single-word counts raised by a half, ``score`` the model's.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = materialize(encode(docs.select("doc_id", "text", F.col(trains).alias("trains"))))
-    n_shards = 1 + (blocks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // 4 // TOKENS_A_SHARD
-    answers = materialize(total_counts(blocks, n_shards))
-    n_tokens, n_types = (x or 0 for x in answers.agg(F.sum("n_tokens"), F.sum("n_types")).first())
-    answers = answers.select("block", "shard", "pairs", "totals")
-
-    def cells(block: pa.Table, given: pa.Table) -> pa.Table:
-        own = Block.of(block.to_pylist()[0])
-        found, times = held_out_cells(own, *_totals(own, given, n_shards), n_tokens)
-        return pa.table({"cell": found, "times": times})
-
-    both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    table = both.applyInArrow(cells, "cell bigint, times bigint").groupBy("cell").agg(F.sum("times").alias("times"))
+    encoded = materialize(encode(docs.select("doc_id", "text", F.col(trains).alias("trains"))))
+    blocks = materialize(with_totals(encoded, 1 + count_tokens(encoded) // TOKENS_A_SHARD))
+    n_tokens, n_types = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("n_types")).first())
+
+    def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            totals = (unpack(row[c], np.int64) for c in ("word_totals", "pair_totals"))
+            found, times = held_out_cells(Block.of(row), *totals, n_tokens)
+            yield pa.RecordBatch.from_pydict({"cell": found, "times": times})
+
+    table = blocks.mapInArrow(cells, "cell bigint, times bigint").groupBy("cell").agg(F.sum("times").alias("times"))
     learned = table.toArrow().sort_by("cell")
     weights = learn_weights(learned["cell"].to_numpy(), learned["times"].to_numpy(), n_types)
 
-    def score(block: pa.Table, given: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield scored(row, batch["doc_id"].type.value_type)
+
+    def scored(row: dict, id_type: pa.DataType) -> pa.RecordBatch:
         own = Block.of(row)
-        words, pairs = _totals(own, given, n_shards)
+        words, pairs = (unpack(row[c], np.int64) for c in ("word_totals", "pair_totals"))
         word, context = words[own.tokens], words[own.before]
         mix = weights[_bucket(context)]
         likely = mix[:, 0] * pairs[own.pair] / np.maximum(context, 1)
         likely += mix[:, 1] * word / max(n_tokens, 1) + mix[:, 2] / (n_types + 1)
         base = np.log10((word + 0.5) / (n_tokens + 0.5 * (n_types + 1)))
         first = np.cumsum(own.lengths) - own.lengths
-        return pa.table(
+        return pa.RecordBatch.from_pydict(
             {
-                "doc_id": pa.array(row["doc_id"], block["doc_id"].type.value_type),
+                "doc_id": pa.array(row["doc_id"], id_type),
                 "n_tokens": own.lengths,
                 "n_known": np.add.reduceat((word > 0).astype(np.int64), first),
                 "train_tokens": np.full(len(first), n_tokens),
@@ -219,4 +250,4 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
         )
 
     schema = f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return both.applyInArrow(score, schema)
+    return blocks.mapInArrow(score, schema)
