@@ -29,6 +29,17 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def pack_rising(keys: np.ndarray) -> bytes:
+    """Rising unsigned 64-bit numbers as their differences, byte by byte of equal weight."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
+    return pack(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+
+
+def unpack_rising(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(unpack(data, np.uint8).reshape(8, -1).T).view("<u8")
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
+
+
 def encode(docs: DataFrame) -> DataFrame:
     """One row per block of documents.
 
@@ -70,6 +81,6 @@ def count_tokens(blocks: DataFrame) -> int:
 
 
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts each shard's keys together, and where each shard begins."""
+    """An order that sorts the keys of each shard, and where each shard begins."""
     shard = (keys % np.uint64(n_shards)).astype(np.int64)
-    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=n_shards))])
+    return np.lexsort((keys, shard)), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=n_shards))])

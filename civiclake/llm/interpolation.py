@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from civiclake.llm.encoding import by_shard, count_tokens, encode, pack, unpack
+from civiclake.llm.encoding import by_shard, count_tokens, encode, pack, pack_rising, unpack, unpack_rising
 from civiclake.session import materialize
 
 TOKENS_A_SHARD = 1_000_000
@@ -61,12 +61,18 @@ class Block:
         pairs, pair = np.unique(before * n_words + tokens, return_inverse=True)
         return cls(lengths, np.repeat(np.array([bool(x) for x in row["trains"]]), lengths), tokens, before, words, pairs, pair)
 
-    def keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the distinct words and of the distinct pairs."""
+    def keys(self, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the distinct words and of the distinct pairs.
+
+        Pairs keep 40 bits besides those that choose the shard.  A shard has about
+        ``TOKENS_A_SHARD`` pairs whatever the size of the corpus, so one in a million is
+        taken for another.
+        """
         first, second = np.divmod(self.pairs, len(self.words))
         mixed = self.words[first] * np.uint64(0x9E3779B97F4A7C15) + self.words[second]
         mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        return self.words, mixed ^ (mixed >> np.uint64(32))
+        rest, shard = np.divmod(mixed ^ (mixed >> np.uint64(32)), np.uint64(n_shards))
+        return self.words, (rest & np.uint64(2**40 - 1)) * np.uint64(n_shards) + shard
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """How often the distinct words and pairs stand in this block's training texts."""
@@ -76,21 +82,6 @@ class Block:
         )
 
 
-def _shorten(keys: np.ndarray, n_shards: int) -> bytes:
-    """Six bytes of each key besides those that chose its shard.
-
-    A shard has about ``TOKENS_A_SHARD`` keys whatever the size of the corpus, so two of
-    them are alike about once in 300 million keys.
-    """
-    return (keys // np.uint64(n_shards)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _lengthen(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // 6, 8), np.uint8)
-    keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return keys.view("<u8").ravel()
-
-
 def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
     """The answers to every block: block, shard, pairs (or words), totals.
 
@@ -100,12 +91,12 @@ def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             block, rows = Block.of(row), []
-            for pairs, keys, counts in zip((False, True), block.keys(), block.counts()):
+            for pairs, keys, counts in zip((False, True), block.keys(n_shards), block.counts()):
                 order, at = by_shard(keys, n_shards)
                 keys, counts = keys[order], counts[order].astype(np.uint32)
                 for s in np.flatnonzero(np.diff(at)).tolist():
                     part = slice(at[s], at[s + 1])
-                    rows.append((row["block"], s, pairs, _shorten(keys[part], n_shards), pack(counts[part])))
+                    rows.append((row["block"], s, pairs, pack_rising(keys[part]), pack(counts[part])))
             kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary())
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["block", "shard", "pairs", "keys", "counts"])
@@ -114,11 +105,12 @@ def total_counts(blocks: DataFrame, n_shards: int) -> DataFrame:
         out = []
         for pairs in (False, True):
             asked = table.filter(pc.equal(table["pairs"], pairs))
-            keys = _lengthen(b"".join(asked["keys"].to_pylist()))
+            parts = [unpack_rising(x) for x in asked["keys"].to_pylist()]
+            keys = np.concatenate([np.empty(0, np.uint64), *parts])
             counts = np.concatenate([np.empty(0), *(unpack(x, np.uint32) for x in asked["counts"].to_pylist())])
             distinct, place = np.unique(keys, return_inverse=True)
             totals = np.bincount(place, counts, len(distinct)).astype(np.int64)
-            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 6)
+            ends = np.cumsum([len(x) for x in parts])
             parts = np.split(totals[place], ends[:-1]) if len(ends) else []
             known = [] if pairs or not parts else [(int(totals.sum()), int((totals > 0).sum()))]
             known += [(0, 0)] * (len(parts) - len(known))
@@ -142,7 +134,7 @@ def with_totals(blocks: DataFrame, n_shards: int) -> DataFrame:
 
     def resolve(table: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = Block.of(table.to_pylist()[0]), answers.sort_by("shard")
-        for pairs, keys in zip((False, True), block.keys()):
+        for pairs, keys in zip((False, True), block.keys(n_shards)):
             given = answers.filter(pc.equal(answers["pairs"], pairs))["totals"].to_pylist()
             totals = np.empty(len(keys), np.int64)
             totals[by_shard(keys, n_shards)[0]] = np.concatenate([unpack(x, np.int64) for x in given])
