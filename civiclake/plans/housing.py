@@ -164,7 +164,12 @@ def rollup_district_year(wide: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 1, F.lit("district"))
         .otherwise(F.lit("all"))
     )
-    return agg.select(level.alias("level"), "arrondissement", "annee", "nb_total", "nb_plai")
+    rows = agg.select(level.alias("level"), "arrondissement", "annee", "nb_total", "nb_plai")
+    # A rollup of no rows has no grand total either.
+    total = keyed.agg(F.count("*").alias("_n")).where("_n = 0").select(
+        F.lit("all"), F.lit(None).cast("int"), F.lit(None).cast("int"), F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+    )
+    return rows.union(total)
 
 
 def top_landlords(programmes: DataFrame, k: int = 5) -> DataFrame:

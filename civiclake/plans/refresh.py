@@ -220,51 +220,45 @@ def extend_history(spark: SparkSession, history_root: str, batch: DataFrame) ->
 # ------------------------------------------------------------ incremental sales
 
 
-def _stamp(ts) -> str:
-    return "none" if ts is None else str(ts).replace(" ", "T").replace(":", "")
-
-
-def committed_batches(spark: SparkSession, silver_root: str) -> list:
-    """The committed load batches, oldest first: (upto, tag) rows."""
+def committed_batches(spark: SparkSession, silver_root: str) -> list[int]:
+    """Numbers of the committed load batches, oldest first."""
     marks = store.read_current(spark, f"{silver_root.rstrip('/')}/_batches")
-    return [] if marks is None else marks.orderBy("upto").collect()
+    return [] if marks is None else [r.batch for r in marks.orderBy("batch").collect()]
 
 
-def load_sales_increment(spark: SparkSession, raw: DataFrame, silver_root: str, upto) -> int:
-    """Load sales lines landed after the last committed batch and up to ``upto``.
+def load_sales_increment(spark: SparkSession, delivered: DataFrame, silver_root: str) -> int:
+    """Load the delivered sales lines that no earlier run has loaded.
 
-    The batch is written to its own folder, named after the landing range it
-    covers, and becomes part of the silver table only when the list of
-    committed batches is rewritten afterwards.  A run stopped before that
-    commit leaves a folder nobody reads; the rerun writes the batch again.
-    Lines already loaded (same ``line_no``) are skipped, and rejected lines go
-    to the quarantine table with their reason.  Returns the lines loaded.
+    A line counts as loaded by its ``line_no``, whenever it landed, so deliveries may
+    overlap and come in any order.  Copies of a line share ``landed_at``; only the loaded
+    lines of the delivery's landing range are compared with it.  The batch is written to
+    its own folder and becomes part of the silver table when the list of committed batches
+    is rewritten; a run stopped before that leaves a folder that the rerun overwrites.
+    Rejected lines go to the quarantine table with their reason.  Returns the lines loaded.
     """
     root = silver_root.rstrip("/")
     done = committed_batches(spark, root)
-    hwm = done[-1].upto if done else None
-    if hwm is not None and upto <= hwm:
-        return 0
-    batch = raw.where(F.col("landed_at") <= F.lit(upto))
-    if hwm is not None:
-        batch = batch.where(F.col("landed_at") > F.lit(hwm))
-    batch = distinct_lines(batch)
+    new = distinct_lines(delivered)
     if done:
-        loaded = spark.read.parquet(*[f"{root}/sales_enriched/batch={r.tag}" for r in done])
-        batch = batch.join(loaded.select("line_no"), "line_no", "left_anti")
-    text = materialize(with_missing_as_null(batch))
-    tag = f"{_stamp(hwm)}_{_stamp(upto)}"
-    n = write_table(enrich_sales(text, keep=("line_no",)), f"{root}/sales_enriched/batch={tag}")
-    write_table(quarantine_sales(text), f"{root}/sales_quarantine/batch={tag}")
-    marks = [(r.upto, r.tag) for r in done] + [(upto, tag)]
-    store.write_next(spark.createDataFrame(marks, "upto timestamp, tag string"), f"{root}/_batches")
+        first, last = delivered.agg(F.min("landed_at"), F.max("landed_at")).first()
+        loaded = spark.read.parquet(*[f"{root}/_lines/batch={n}" for n in done])
+        loaded = loaded.where(F.col("landed_at").between(F.lit(first), F.lit(last)))
+        new = new.join(loaded.select("line_no"), "line_no", "left_anti")
+    text = materialize(with_missing_as_null(new))
+    if text.isEmpty():
+        return 0
+    batch = done[-1] + 1 if done else 0
+    n = write_table(enrich_sales(text, keep=("line_no",)), f"{root}/sales_enriched/batch={batch}")
+    write_table(quarantine_sales(text), f"{root}/sales_quarantine/batch={batch}")
+    write_table(text.select("line_no", "landed_at"), f"{root}/_lines/batch={batch}")
+    store.write_next(spark.createDataFrame([(x,) for x in [*done, batch]], "batch int"), f"{root}/_batches")
     return n
 
 
 def read_loaded_sales(spark: SparkSession, silver_root: str) -> DataFrame:
     """The incrementally loaded silver sales: every committed batch."""
     root = silver_root.rstrip("/")
-    paths = [f"{root}/sales_enriched/batch={r.tag}" for r in committed_batches(spark, root)]
+    paths = [f"{root}/sales_enriched/batch={n}" for n in committed_batches(spark, root)]
     if not paths:
         return spark.createDataFrame([], "line_no bigint, " + ENRICHED_SCHEMA)
     return spark.read.parquet(*paths).select("line_no", *ENRICHED_COLUMNS)
@@ -328,8 +322,11 @@ def sales_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     bounds = raw.groupBy(F.date_trunc("year", "landed_at").alias("p")).agg(
         F.max("landed_at").alias("upto")
     ).orderBy("p").collect()
+    landed, before = F.col("landed_at"), None
     for row in bounds:
-        load_sales_increment(spark, raw, silver_root, row["upto"])
+        delivered = raw.where(landed <= F.lit(row["upto"]))
+        load_sales_increment(spark, delivered if before is None else delivered.where(landed > F.lit(before)), silver_root)
+        before = row["upto"]
     if not bounds:
         return enrich_sales(with_missing_as_null(raw), keep=("line_no",))
     return read_loaded_sales(spark, silver_root)

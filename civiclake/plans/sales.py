@@ -90,10 +90,10 @@ _LOCALE_NUMBERS = ("valeur_fonciere", "surface_reelle_bati", "nombre_pieces_prin
 def read_sales_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a sales CSV export: ``;`` first, ``,`` if ``valeur_fonciere`` is no header.
 
-    The sales register is the large input, so embedded line breaks are not
-    honoured and every file stays splittable.
+    Line breaks in quoted fields are honoured, which makes each file one split; a large
+    register should be delivered in many files.
     """
-    return read_export(spark, path, has_column("valeur_fonciere"), multi_line=False)
+    return read_export(spark, path, has_column("valeur_fonciere"), multi_line=True)
 
 
 def room_class(rooms: Column) -> Column:

@@ -1,9 +1,7 @@
 """Structured Streaming jobs over landed sales lines.
 
 Landed lines arrive as Parquet files in a landing folder.  Both jobs read
-them with a fixed schema, drop lines already seen by ``line_no`` (a
-redelivered line is an exact copy, same ``landed_at`` included, so the
-deduplication state only has to cover the watermark delay) and checkpoint
+them with a fixed schema, drop lines already seen by ``line_no`` and checkpoint
 their progress, so a restarted stream resumes where it stopped and the sinks
 receive every line exactly once.
 """
@@ -19,8 +17,6 @@ from civiclake.plans.sales import enrich_sales
 from civiclake.session import scratch_path
 from civiclake.sources.tables import SALES, table_path, with_missing_as_null
 
-DEDUP_DELAY = "7 days"
-
 
 def landed_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None,
@@ -35,9 +31,21 @@ def landed_stream(
     return reader.load(path)
 
 
-def new_lines(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each line once: copies of a line share ``line_no`` and ``landed_at``."""
-    return stream.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["line_no"])
+def any_layout(path: str) -> str:
+    """``path`` as a pattern that matches only itself.
+
+    A stream takes a plain path for a folder; a pattern may also be a table of one file.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def new_lines(stream: DataFrame) -> DataFrame:
+    """Each line once, however late or out of order it is delivered.
+
+    The state keeps every ``line_no`` seen, since a time limit would also reject lines that
+    are delivered late for the first time.
+    """
+    return stream.dropDuplicates(["line_no"])
 
 
 def enriched_stream(stream: DataFrame, keep=("line_no",)) -> DataFrame:
@@ -103,8 +111,8 @@ def stream_monthly_counts(stream: DataFrame, table_path_: str, checkpoint: str,
 
 
 def _sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(root, SALES)).schema
-    return landed_stream(spark, root, schema, glob=f"{SALES}.parquet")
+    path = table_path(root, SALES)
+    return landed_stream(spark, any_layout(path), spark.read.parquet(path).schema)
 
 
 def sales_stream_silver(spark: SparkSession, root: str) -> DataFrame:

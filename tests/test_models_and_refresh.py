@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civiclake.plans import models, refresh
 from civiclake.plans.sales import enrich_sales
-from civiclake.sources.tables import HOUSING, SALES, WASTE_POINTS, read_landed, read_text, with_missing_as_null
+from civiclake.sources.tables import HOUSING, SALES, WASTE_POINTS, read_landed, read_text, table_path, with_missing_as_null
 from civiclake.streaming import sales as sales_stream
 
 
@@ -55,9 +55,9 @@ def test_incremental_load_is_idempotent_and_split_independent(spark, tiny_dir):
     for cuts in (bounds, bounds[::3] + [bounds[-1]], [bounds[-1]]):
         root = tempfile.mkdtemp(prefix="civiclake-test-load-")
         for upto in cuts:
-            refresh.load_sales_increment(spark, raw, root, upto)
+            refresh.load_sales_increment(spark, raw.where(F.col("landed_at") <= F.lit(upto)), root)
         # a rerun after a stop loads nothing twice
-        refresh.load_sales_increment(spark, raw, root, cuts[-1])
+        refresh.load_sales_increment(spark, raw, root)
         got = sorted(map(tuple, refresh.read_loaded_sales(spark, root).collect()), key=str)
         assert got == expected
 
@@ -88,7 +88,7 @@ def test_stream_restart_loads_each_line_once(spark, tiny_dir):
     base = tempfile.mkdtemp(prefix="civiclake-test-stream-")
     schema = read_landed(spark, tiny_dir, SALES).schema
     for _ in range(2):
-        stream = sales_stream.landed_stream(spark, tiny_dir, schema, glob=f"{SALES}.parquet")
+        stream = sales_stream.landed_stream(spark, sales_stream.any_layout(table_path(tiny_dir, SALES)), schema)
         sales_stream.stream_to_silver(stream, f"{base}/silver", f"{base}/ckpt").awaitTermination()
     out = spark.read.parquet(f"{base}/silver")
     assert out.count() == out.select("line_no").distinct().count()
@@ -100,3 +100,12 @@ def test_audit_rows_counts_each_table(spark, tiny_dir):
     tables = {name: read_landed(spark, tiny_dir, name) for name in (SALES, HOUSING)}
     got = {r.table_name: r.rows for r in refresh.audit_rows(tables).collect()}
     assert got == {name: df.count() for name, df in tables.items()}
+
+
+def test_deliveries_in_any_order_give_every_line(spark, tiny_dir):
+    raw = read_landed(spark, tiny_dir, SALES)
+    root = tempfile.mkdtemp(prefix="civiclake-test-increment-")
+    for part in (3, 0, 2, 1, 0):
+        refresh.load_sales_increment(spark, raw.where(F.pmod("line_no", F.lit(4)) == part), root)
+    expected = enrich_sales(with_missing_as_null(raw.dropDuplicates(["line_no"])))
+    assert refresh.read_loaded_sales(spark, root).count() == expected.count()

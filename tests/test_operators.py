@@ -162,7 +162,7 @@ def test_no_python_evaluation_and_no_shuffle_in_row_jobs(spark, tiny_dir):
     from civiclake.sources.tables import HOUSING
 
     def unsplit(name):
-        return with_missing_as_null(read_landed(spark, tiny_dir, name, split=False))
+        return with_missing_as_null(read_landed(spark, tiny_dir, name))
 
     for df in (sales.clean_sales(unsplit(SALES)), sales.enrich_sales(unsplit(SALES)),
                housing.clean_programmes(unsplit(HOUSING)), housing.clean_programmes_wide(unsplit(HOUSING))):

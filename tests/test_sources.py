@@ -7,7 +7,8 @@ import tempfile
 
 import pytest
 
-from civiclake.plans.refresh import csv_reader, refresh_silver
+from civiclake.plans.green import clean_green_spaces, read_green_export
+from civiclake.plans.refresh import csv_reader
 from civiclake.plans.sales import read_sales_export
 from civiclake.plans.schools import read_school_export
 from civiclake.sources.bronze import land_exports
@@ -76,7 +77,7 @@ def test_landing_and_refresh_from_csv(spark, folder):
         "dvf.csv",
         "id_mutation;date_mutation;nature_mutation;valeur_fonciere;code_postal;type_local;"
         "surface_reelle_bati;nombre_pieces_principales\n"
-        "M1;2021-03-04;Vente;450 000,00;75005;Appartement;45;2\n"
+        '"M1\nbis";2021-03-04;Vente;450 000,00;75005;Appartement;45;2\n'
         "M2;2021-03-05;Echange;1;75005;Maison;45;2\n",
     )
     bronze = os.path.join(folder, "bronze")
@@ -87,8 +88,15 @@ def test_landing_and_refresh_from_csv(spark, folder):
     assert read_school_export(spark, os.path.join(bronze, "colleges")).count() == 4
     assert read("dvf_mutations").columns[0] == "id_mutation"
     assert read("colleges").count() == 4
-    with pytest.raises(Exception):
-        refresh_silver(spark, read, os.path.join(folder, "silver"))
+    assert [r.id_mutation for r in read("dvf_mutations").collect()] == ["M1\nbis", "M2"]
+
+
+def test_green_spaces_keep_the_first_row_of_an_unnumbered_export(spark, folder):
+    path = write_file(
+        folder, "green.csv", "nsq_espace_vert;nom_ev;type_ev;adresse_codepostal\n1;First;Square;75012\n1;Second;Square;75013\n"
+    )
+    rows = clean_green_spaces(read_green_export(spark, path)).collect()
+    assert [r.nom_espace_vert for r in rows] == ["First"]
 
 
 def test_files_with_reordered_headers_fail(spark, folder):

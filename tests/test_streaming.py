@@ -40,3 +40,14 @@ def test_late_lines_are_counted_apart_and_copies_once(spark):
     stream_to_silver(stream, os.path.join(base, "silver"), os.path.join(base, "ckpt2")).awaitTermination()
     silver = spark.read.parquet(os.path.join(base, "silver"))
     assert sorted(r.line_no for r in silver.collect()) == [1, 2, 3]
+
+
+def test_lines_delivered_long_after_others_are_kept(spark):
+    base = tempfile.mkdtemp(prefix="civiclake-test-stream-")
+    landing = os.path.join(base, "landing")
+    land(spark, landing, [line(1, dt.datetime(2022, 6, 1))])
+    for _ in range(2):
+        stream = landed_stream(spark, landing, spark.read.parquet(landing).schema, files_per_trigger=1)
+        stream_to_silver(stream, os.path.join(base, "silver"), os.path.join(base, "ckpt")).awaitTermination()
+        land(spark, landing, [line(2, dt.datetime(2021, 6, 1)), line(1, dt.datetime(2022, 6, 1))])
+    assert sorted(r.line_no for r in spark.read.parquet(os.path.join(base, "silver")).collect()) == [1, 2]
