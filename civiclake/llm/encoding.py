@@ -22,22 +22,23 @@ END_HASH = 0x2545F4914F6CDD1D  # stands for the end of a text, which is no word
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.tobytes(), 1)
+    """Compressed bytes of ``numbers``, those of equal weight side by side."""
+    octets = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize)
+    return zstandard.compress(octets.T.tobytes(), 3)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    octets = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(octets.T).view(kind).ravel()
 
 
 def pack_rising(keys: np.ndarray) -> bytes:
-    """Rising unsigned 64-bit numbers as their differences, byte by byte of equal weight."""
-    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
-    return pack(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+    """Rising unsigned 64-bit numbers as their differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_rising(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(unpack(data, np.uint8).reshape(8, -1).T).view("<u8")
-    return np.cumsum(steps.ravel(), dtype=np.uint64)
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
 def encode(docs: DataFrame) -> DataFrame:
