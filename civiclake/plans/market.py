@@ -8,10 +8,10 @@ whole group of input rows inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclake.functions.codes import is_paris_postal
+from civiclake.functions.codes import is_paris_postal, postal_suffix_int
 from civiclake.functions.values import (
     month_start,
     to_date_ymd,
@@ -22,7 +22,14 @@ from civiclake.operators.aggregate import exact_median, with_rank
 from civiclake.operators.joins import join_null_safe
 from civiclake.operators.dedup import content_dedup, distinct_lines
 from civiclake.operators.filters import all_null
-from civiclake.plans.sales import enrich_sales, read_residential_sales
+from civiclake.plans.sales import (
+    HOUSING_PREMISES,
+    PRICE_M2_BOUNDS,
+    SALE_NATURES,
+    SURFACE_BOUNDS,
+    enrich_sales,
+    read_residential_sales,
+)
 from civiclake.session import materialize
 from civiclake.sources.tables import (
     SALES,
@@ -49,9 +56,11 @@ def header_line(df: DataFrame) -> F.Column:
 
 
 def register_lines(raw: DataFrame) -> DataFrame:
-    """Distinct line numbers of the register without blank and header lines."""
-    cols = source_columns(raw)
-    return distinct_lines(raw).where(~all_null(cols) & ~header_line(raw))
+    """Distinct line numbers of the register without blank and header lines.
+
+    Copies of a line are equal, so the filter runs first, where the file is read.
+    """
+    return distinct_lines(raw.where(~all_null(source_columns(raw)) & ~header_line(raw)))
 
 
 # ------------------------------------------------------------ aggregates
@@ -93,7 +102,7 @@ def top_streets(raw_text: DataFrame, k: int = 20) -> DataFrame:
 def market_mix(raw_text: DataFrame) -> DataFrame:
     """Paris register lines and distinct sales per (year, kind of transaction)."""
     date = to_date_ymd("date_mutation")
-    lines = distinct_lines(raw_text).where(is_paris_postal("code_postal") & date.isNotNull())
+    lines = distinct_lines(raw_text.where(is_paris_postal("code_postal") & date.isNotNull()))
     return lines.groupBy(F.year(date).alias("annee"), "nature_mutation").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("id_mutation").alias("mutations"),
@@ -331,19 +340,21 @@ def mutation_summaries(raw_text: DataFrame) -> DataFrame:
     )
 
 
+def _half_year(day: Column) -> Column:
+    """The first day of the half-year that holds ``day``."""
+    return F.make_date(F.year(day), F.when(F.month(day) <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1))
+
+
 def late_arrivals(raw_text: DataFrame) -> DataFrame:
     """Per landing half-year: rows, dated rows, rows landed over a year late, lag."""
     lines = register_lines(raw_text)
     landed_day = utc_date("landed_at")
-    half = F.make_date(
-        F.year(landed_day), F.when(F.month(landed_day) <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1)
-    )
     date = to_date_ymd("date_mutation")
     day_us = 86_400_000_000
     start_us = F.unix_date(date).cast("bigint") * F.lit(day_us)
     late = F.unix_micros("landed_at") - start_us > F.lit(365 * day_us)
     return (
-        lines.select(half.alias("landing_half"), date.alias("_d"), late.alias("_late"),
+        lines.select(_half_year(landed_day).alias("landing_half"), date.alias("_d"), late.alias("_late"),
                      F.datediff(landed_day, date).alias("_lag"))
         .groupBy("landing_half")
         .agg(
@@ -359,6 +370,70 @@ def late_arrivals(raw_text: DataFrame) -> DataFrame:
     )
 
 
+def revised_prices(enriched: DataFrame) -> DataFrame:
+    """How each sale year's count and median price per m² change with later deliveries.
+
+    One row per sale year and half-year in which some of its lines landed, over all lines
+    landed by then.  ``enriched`` carries ``landed_at``.  Every line counts in its own and
+    in each later half-year of its sale year, a number that the calendar bounds.
+    """
+    keys = ["annee", "landing_half"]
+    lines = materialize(
+        _keyed(enriched, "annee").select("annee", _half_year(utc_date("landed_at")).alias("_landed"), "prix_m2")
+    )
+    halves = lines.select("annee", F.col("_landed").alias("landing_half")).distinct()
+    by_then = lines.join(F.broadcast(halves), "annee").where("_landed <= landing_half")
+    counts = by_then.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"))
+    year = Window.partitionBy("annee")
+    median = F.col("median_prix_m2")
+    return counts.join(exact_median(by_then, keys, "prix_m2", "median_prix_m2"), keys).select(
+        *keys,
+        "sales",
+        "median_prix_m2",
+        (F.col("sales") / F.max("sales").over(year)).alias("share_of_final"),
+        (median / F.lag(median).over(year.orderBy("landing_half")) - 1).alias("change"),
+    )
+
+
+def whole_sales(lines: DataFrame) -> DataFrame:
+    """One row per purely residential sale, priced over all the dwellings it covers.
+
+    A sale counts if every line is a Paris sale of a dwelling, an outbuilding or land, its
+    prices agree, every dwelling has a surface, and the total lies within the bounds of
+    the enriched sales.  ``lines`` has each line of the register once.
+    """
+    kind = F.col("type_local")
+    dwelling = F.coalesce(kind.isin(*HOUSING_PREMISES), F.lit(False))
+    sold = F.coalesce(is_paris_postal("code_postal") & F.col("nature_mutation").isin(*SALE_NATURES), F.lit(False))
+    typed = lines.where(F.col("id_mutation").isNotNull()).select(
+        "id_mutation",
+        to_date_ymd("date_mutation").alias("date"),
+        postal_suffix_int("code_postal").alias("district"),
+        dwelling.alias("dwelling"),
+        (sold & (dwelling | kind.isNull() | (kind == "Dépendance"))).alias("fits"),
+        F.when(dwelling, F.coalesce(to_locale_number("surface_reelle_bati"), F.lit(0.0))).alias("surface"),
+        to_locale_number("valeur_fonciere").alias("price"),
+    )
+    one_district = (F.count("district") == F.count(F.lit(1))) & (F.min("district") == F.max("district"))
+    return (
+        typed.groupBy("id_mutation")
+        .agg(
+            F.min("date").alias("date_mutation"),
+            F.when(one_district, F.min("district")).alias("arrondissement"),
+            F.count_if("dwelling").alias("dwellings"),
+            F.sum("surface").alias("surface"),
+            F.min("price").alias("valeur_fonciere"),
+            (F.min("price") == F.max("price")).alias("_one_price"),
+            F.bool_and("fits").alias("_fits"),
+            F.min("surface").alias("_least"),
+        )
+        .where("_fits and _one_price and _least > 0")
+        .withColumn("prix_m2", F.col("valeur_fonciere") / F.col("surface"))
+        .where(F.col("prix_m2").between(*PRICE_M2_BOUNDS) & F.col("surface").between(*SURFACE_BOUNDS))
+        .drop("_fits", "_one_price", "_least")
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -432,3 +507,11 @@ def mutation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     return late_arrivals(read_text(spark, root, SALES))
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return revised_prices(distinct_lines(_enriched(spark, root, keep=("line_no", "landed_at"))))
+
+
+def whole_sale_prices(spark: SparkSession, root: str) -> DataFrame:
+    return whole_sales(with_missing_as_null(content_dedup(read_landed(spark, root, SALES))))

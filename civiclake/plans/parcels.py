@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.aggregate import with_rank
 from civiclake.operators.dedup import distinct_lines
 from civiclake.operators.graph import bipartite_components
 from civiclake.operators.sequence import with_neighbour
-from civiclake.plans.market import header_line
+from civiclake.plans.market import header_line, mutation_summaries, register_lines
 from civiclake.plans.sales import enrich_sales, read_residential_sales
-from civiclake.sources.tables import SALES, read_landed
+from civiclake.session import materialize
+from civiclake.sources.tables import SALES, read_landed, read_text
 
 
 def parcel_sales(raw_text: DataFrame) -> DataFrame:
@@ -55,6 +57,28 @@ def repeat_pairs(per_sale: DataFrame) -> DataFrame:
     )
 
 
+def parcel_history(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every parcel's sales in order, with dates, prices and days since the one before.
+
+    ``lines`` link parcels to sales, and ``sales`` has one row per sale.  Undated sales come
+    last.  Places come from exact ranks, so a parcel sold very often is spread over tasks.
+    """
+    links = lines.where(F.col("id_parcelle").isNotNull()).select("id_parcelle", "id_mutation").distinct()
+    dated = links.join(sales, "id_mutation").select(
+        "id_parcelle", "id_mutation", F.col("first_date").alias("sale_date"), "price",
+        F.concat_ws(" ", F.coalesce(F.col("first_date").cast("string"), F.lit("~")), "id_mutation").alias("_order"),
+    )
+    ranked = with_rank(materialize(dated), ["id_parcelle"], "_order")
+    numbered = materialize(ranked.withColumnRenamed("rank_asc", "sale_no"))
+    before = numbered.select(
+        "id_parcelle", (F.col("sale_no") + 1).alias("sale_no"), F.col("sale_date").alias("_previous")
+    )
+    return numbered.join(before, ["id_parcelle", "sale_no"], "left").select(
+        "id_parcelle", "sale_no", "id_mutation", "sale_date", "price",
+        F.datediff("sale_date", "_previous").alias("days_since_previous"),
+    )
+
+
 def mutation_components(raw: DataFrame) -> DataFrame:
     """Sales linked through shared parcels, directly or by chains, as components."""
     edges = raw.where(
@@ -72,3 +96,9 @@ def repeat_sales_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def parcel_mutation_components(spark: SparkSession, root: str) -> DataFrame:
     return mutation_components(read_landed(spark, root, SALES))
+
+
+def sales_parcel_history(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_text(spark, root, SALES)
+    lines = register_lines(raw).where(F.col("id_mutation").isNotNull())
+    return parcel_history(lines, mutation_summaries(raw))

@@ -31,7 +31,7 @@ from civiclake.plans.sales import (
     read_sales_export,
 )
 from civiclake.plans.schools import clean_schools, read_school_export
-from civiclake.plans.waste import read_waste_export, state_history
+from civiclake.plans.waste import clean_waste_points, read_waste_export, state_history
 from civiclake.sources import store
 from civiclake.session import materialize, scratch_path
 from civiclake.sources.csv import write_csv
@@ -147,8 +147,12 @@ def refresh_sales_housing(spark: SparkSession, read: Reader, silver_root: str, f
 
 def write_partitioned_by_year(enriched: DataFrame, path: str) -> DataFrame:
     """Write sales partitioned by ``annee`` (null in its own partition), replacing only
-    the partitions present; returns rows per written partition, read back."""
-    enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    the partitions present; returns rows per written partition, read back.
+
+    The sales are computed once, and the rows of a year are gathered into few files.
+    """
+    enriched = materialize(enriched)
+    enriched.hint("rebalance", "annee").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "annee"
     ).parquet(path)
     spark = enriched.sparkSession
@@ -158,6 +162,12 @@ def write_partitioned_by_year(enriched: DataFrame, path: str) -> DataFrame:
     return counts.join(present, counts["annee"].eqNullSafe(present["annee"]), "left_semi")
 
 
+def refresh_drop_off_points(spark: SparkSession, read: Reader, silver_root: str, fmt: str = "parquet") -> DataFrame:
+    """Rebuild the silver table of food-waste drop-off points."""
+    path = f"{silver_root.rstrip('/')}/food_waste_points"
+    return _report(spark, [("food_waste_points", write_table(clean_waste_points(read(WASTE_POINTS)), path, fmt))])
+
+
 # ------------------------------------------------------------ merges
 
 
@@ -188,16 +198,18 @@ def landing_batches(df: DataFrame, unit: str = "year") -> list:
 
 
 def in_batch(unit: str, start) -> F.Column:
-    return F.date_trunc(unit, F.col("landed_at")) == F.lit(start)
+    """Whether a row landed in the period, as a range that reaches the file scan."""
+    landed = F.col("landed_at")
+    return (landed >= F.lit(start)) & (landed < F.lit(start) + F.expr(f"interval 1 {unit}"))
 
 
 def extend_history(spark: SparkSession, history_root: str, batch: DataFrame) -> DataFrame:
     """Add a landing batch of drop-off rows to the state-history table.
 
-    Only points present in the batch are touched: their open interval is
-    re-read as a run start, the batch rows are appended after it, and runs
-    are recomputed, which closes the open interval when the state changes.
-    Batches must arrive in landing order, as exports do.
+    Only points present in the batch are touched: their intervals are re-read as run
+    starts, the batch rows are added, and runs are recomputed, which closes the open
+    interval when the state changes.  A row added again lies within its own run, so adding
+    a batch twice changes nothing.  Batches must first arrive in landing order, as exports do.
     """
     hist = store.read_current(spark, history_root)
     new = distinct_lines(batch).where(F.col("pavda_idt").isNotNull()).select(
@@ -207,13 +219,11 @@ def extend_history(spark: SparkSession, history_root: str, batch: DataFrame) ->
         store.write_next(state_history(new), history_root)
         return store.read_current(spark, history_root)
     touched = new.select("pavda_idt").distinct()
-    open_runs = hist.where("is_current").join(touched, "pavda_idt", "left_semi").select(
+    starts = hist.join(touched, "pavda_idt", "left_semi").select(
         "pavda_idt", "pavda_etat", F.col("valid_from").alias("landed_at"), "line_no"
     )
-    flagged = hist.join(touched.withColumn("_t", F.lit(True)), "pavda_idt", "left")
-    untouched_or_closed = flagged.where(F.col("_t").isNull() | ~F.col("is_current")).drop("_t")
-    rebuilt = state_history(open_runs.unionByName(new))
-    store.write_next(untouched_or_closed.unionByName(rebuilt), history_root)
+    untouched = hist.join(touched, "pavda_idt", "left_anti")
+    store.write_next(untouched.unionByName(state_history(starts.unionByName(new))), history_root)
     return store.read_current(spark, history_root)
 
 
