@@ -29,6 +29,7 @@ from civiclake.plans.sales import (
     SURFACE_BOUNDS,
     enrich_sales,
     read_residential_sales,
+    unit_price,
 )
 from civiclake.session import materialize
 from civiclake.sources.tables import (
@@ -428,7 +429,7 @@ def whole_sales(lines: DataFrame) -> DataFrame:
             F.min("surface").alias("_least"),
         )
         .where("_fits and _one_price and _least > 0")
-        .withColumn("prix_m2", F.col("valeur_fonciere") / F.col("surface"))
+        .withColumn("prix_m2", unit_price(F.col("valeur_fonciere"), F.col("surface")))
         .where(F.col("prix_m2").between(*PRICE_M2_BOUNDS) & F.col("surface").between(*SURFACE_BOUNDS))
         .drop("_fits", "_one_price", "_least")
     )

@@ -58,6 +58,7 @@ def test_whole_sales_divide_the_price_by_all_dwellings(spark):
         ("two prices", "2020-05-02", "600001", flat, "40", None, "75005"),
         ("no surface", "2020-05-02", "600000", flat, "40", None, "75005"),
         ("no surface", "2020-05-02", "600000", flat, None, None, "75005"),
+        ("surface zero", "2020-05-02", "600000", flat, "0", None, "75005"),
         ("only a shed", "2020-05-02", "600000", shed, "40", None, "75005"),
         ("elsewhere", "2020-05-02", "600000", flat, "40", None, "92100"),
         ("too cheap", "2020-05-02", "6000", flat, "40", None, "75005"),
