@@ -15,5 +15,8 @@ def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
 
 
 def in_blocks(docs: DataFrame, name: str, n_blocks: int) -> DataFrame:
-    """``docs`` with a block number from the hash of ``doc_id``, the same in every run."""
-    return docs.withColumn(name, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    """``docs`` with a block number from the hash of ``doc_id`` and text, the same in every run.
+
+    The text spreads rows without an id, or with the same one, over all blocks.
+    """
+    return docs.withColumn(name, F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
