@@ -27,9 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.text import filled
+from civiclake.llm.text import filled, free_name
 from civiclake.operators.graph import connected_components
-from civiclake.session import materialize
+from civiclake.session import materialize, scratch_path
 
 FINGERPRINTS_A_SHARD = 200_000
 HASHES_AT_ONCE = 1 << 20
@@ -172,7 +172,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, seed:
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller ``doc_id``."""
-    found = near_duplicates(docs, **options).where(F.expr("doc_id <=> component_id"))
-    kept = found.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.expr("doc_id <=> kept_id"), "left_semi")
+    """One row of each group of near-duplicates: that with the smallest ``doc_id``, nulls last.
+
+    Rows are numbered in a written copy, so that those with equal or null ids are told apart.
+    """
+    row = free_name(docs.columns, "row")
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    found = near_duplicates(numbered.select(key.alias("doc_id"), "text"), **options)
+    kept = found.where("doc_id.row = component_id.row")
+    return numbered.join(kept.select(F.col("doc_id.row").alias(row)), row, "left_semi").select(docs.columns)
