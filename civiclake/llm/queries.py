@@ -18,6 +18,7 @@ from civiclake.llm import (
     quality,
     secrets,
     simhash,
+    token_counts,
 )
 from civiclake.session import materialize
 from civiclake.sources.tables import table_path
@@ -109,3 +110,12 @@ def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words and more that recur in other documents."""
     return passages.repeated_passages(read(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str, max_tokens: int = 4096) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of ``max_tokens``."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read(spark, root, "documents").select("doc_id", size.alias("n_bytes"), "text")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        counted = token_counts.with_token_counts(docs, file.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
