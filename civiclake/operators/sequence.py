@@ -66,3 +66,18 @@ def with_neighbour(
         F.when(F.col("_edge"), F.col("_nb").isNotNull()).otherwise(F.lit(True)).alias(f"{prefix}exists"),
     )
     return out
+
+
+def numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """``df`` with each row's place in ``order``, from 0 without gaps, sorted over all tasks."""
+    placed = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_place", F.monotonically_increasing_id())
+    )
+    tasks = placed.groupBy("_task").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    # One row per task: the rows before it, less its first place.
+    before = F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows") - F.col("_first")
+    shifts = tasks.select("_task", before.alias("_shift"))
+    return placed.join(shifts, "_task").select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name))

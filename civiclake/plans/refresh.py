@@ -23,7 +23,6 @@ from civiclake.plans.housing import (
 )
 from civiclake.plans.sales import (
     read_residential_sales,
-    ENRICHED_COLUMNS,
     ENRICHED_SCHEMA,
     clean_sales,
     enrich_sales,
@@ -70,7 +69,7 @@ def csv_reader(spark: SparkSession, root: str) -> Reader:
 
     def read(name: str) -> DataFrame:
         df = readers[name](spark, f"{root.rstrip('/')}/{name}")
-        if "line_no" in df.columns:
+        if dict(df.dtypes).get("line_no") == "string":
             df = df.withColumn("line_no", F.col("line_no").try_cast("bigint"))
         return df
 
@@ -174,15 +173,28 @@ def refresh_drop_off_points(spark: SparkSession, read: Reader, silver_root: str,
 def merge_latest(spark: SparkSession, state_root: str, batch: DataFrame, key: str) -> DataFrame:
     """Upsert a batch of raw rows into a current-state table by ``key``.
 
-    The state keeps, per non-null key, the row with the greatest
-    ``landed_at`` then ``line_no``.  That choice is commutative and
-    idempotent, so merging batches in any order, or twice, gives the same
-    state.  Returns the new state.
+    The state keeps, per non-null key, the row with the greatest ``landed_at`` then
+    ``line_no``.  That choice is commutative and idempotent, so merging batches in any
+    order, or twice, gives the same state.  Only buckets that get a newer row are
+    rewritten.  Returns the new state, to be read before the next merge.
     """
-    current = store.read_current(spark, state_root, batch.schema)
-    rows = batch if current is None else current.unionByName(batch)
-    store.write_next(latest_version(rows, key), state_root)
-    return store.read_current(spark, state_root, batch.schema)
+    version = F.struct("landed_at", "line_no")
+    state = store.read_buckets(spark, state_root, batch.schema)
+    latest = materialize(latest_version(batch, key).withColumn(store.BUCKET, store.bucket_of(key)))
+    held = _same_buckets(state, latest).select(key, version.alias("_held"))
+    newer = F.col("_held").isNull() | (version > F.col("_held"))
+    news = materialize(latest.join(held, key, "left").where(newer).select(latest.columns))
+    if news.isEmpty():
+        return state.drop(store.BUCKET)
+    rows = _same_buckets(state, news).unionByName(news)
+    store.replace_buckets(latest_version(rows, key), state_root)
+    return store.read_buckets(spark, state_root, batch.schema).drop(store.BUCKET)
+
+
+def _same_buckets(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of ``table`` in buckets that occur in ``rows``; no other files are read."""
+    buckets = [r[0] for r in rows.select(store.BUCKET).distinct().collect()]
+    return table.where(F.col(store.BUCKET).isin(buckets))
 
 
 def latest_programmes(state: DataFrame) -> DataFrame:
@@ -204,27 +216,28 @@ def in_batch(unit: str, start) -> F.Column:
 
 
 def extend_history(spark: SparkSession, history_root: str, batch: DataFrame) -> DataFrame:
-    """Add a landing batch of drop-off rows to the state-history table.
+    """Add drop-off rows to the state-history table.
 
-    Only points present in the batch are touched: their intervals are re-read as run
-    starts, the batch rows are added, and runs are recomputed, which closes the open
-    interval when the state changes.  A row added again lies within its own run, so adding
-    a batch twice changes nothing.  Batches must first arrive in landing order, as exports do.
+    The rows seen are kept beside the intervals, both in buckets by point.  Intervals are
+    recomputed in the buckets that get new rows, which closes the open interval when the
+    state changes and splits an old one when a row arrives late.  Batches may come in any
+    order; adding one twice changes nothing.
     """
-    hist = store.read_current(spark, history_root)
-    new = distinct_lines(batch).where(F.col("pavda_idt").isNotNull()).select(
-        "pavda_idt", "pavda_etat", "landed_at", "line_no"
-    )
-    if hist is None:
-        store.write_next(state_history(new), history_root)
-        return store.read_current(spark, history_root)
-    touched = new.select("pavda_idt").distinct()
-    starts = hist.join(touched, "pavda_idt", "left_semi").select(
-        "pavda_idt", "pavda_etat", F.col("valid_from").alias("landed_at"), "line_no"
-    )
-    untouched = hist.join(touched, "pavda_idt", "left_anti")
-    store.write_next(untouched.unionByName(state_history(starts.unionByName(new))), history_root)
-    return store.read_current(spark, history_root)
+    root = history_root.rstrip("/")
+    columns = ["pavda_idt", "pavda_etat", "landed_at", "line_no"]
+    lines = distinct_lines(batch).where(F.col("pavda_idt").isNotNull()).select(columns)
+    seen = store.read_buckets(spark, f"{root}/lines", lines.schema)
+    lines = materialize(lines.withColumn(store.BUCKET, store.bucket_of("pavda_idt")))
+    known = _same_buckets(seen, lines).select("line_no")
+    news = materialize(lines.join(known, "line_no", "left_anti").select(*columns, store.BUCKET))
+    intervals = state_history(news)
+    if not news.isEmpty():
+        rows = materialize(_same_buckets(seen, news).unionByName(news))
+        found = state_history(rows).withColumn(store.BUCKET, store.bucket_of("pavda_idt"))
+        # Intervals first: a run stopped in between finds the same new rows again.
+        store.replace_buckets(found, f"{root}/intervals")
+        store.replace_buckets(rows, f"{root}/lines")
+    return store.read_buckets(spark, f"{root}/intervals", intervals.schema).drop(store.BUCKET)
 
 
 # ------------------------------------------------------------ incremental sales
@@ -236,7 +249,12 @@ def committed_batches(spark: SparkSession, silver_root: str) -> list[int]:
     return [] if marks is None else [r.batch for r in marks.orderBy("batch").collect()]
 
 
-def load_sales_increment(spark: SparkSession, delivered: DataFrame, silver_root: str) -> int:
+Summaries = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+
+def load_sales_increment(
+    spark: SparkSession, delivered: DataFrame, silver_root: str, summaries: Summaries | None = None
+) -> int:
     """Load the delivered sales lines that no earlier run has loaded.
 
     A line counts as loaded by its ``line_no``, whenever it landed, so deliveries may
@@ -244,7 +262,9 @@ def load_sales_increment(spark: SparkSession, delivered: DataFrame, silver_root:
     lines of the delivery's landing range are compared with it.  The batch is written to
     its own folder and becomes part of the silver table when the list of committed batches
     is rewritten; a run stopped before that leaves a folder that the rerun overwrites.
-    Rejected lines go to the quarantine table with their reason.  Returns the lines loaded.
+    Rejected lines go to the quarantine table with their reason.  ``summaries`` names further
+    tables of the batch, each made from its enriched lines (with ``line_no`` and
+    ``landed_at``).  Returns the lines loaded.
     """
     root = silver_root.rstrip("/")
     done = committed_batches(spark, root)
@@ -261,17 +281,22 @@ def load_sales_increment(spark: SparkSession, delivered: DataFrame, silver_root:
     n = write_table(enrich_sales(text, keep=("line_no",)), f"{root}/sales_enriched/batch={batch}")
     write_table(quarantine_sales(text), f"{root}/sales_quarantine/batch={batch}")
     write_table(text.select("line_no", "landed_at"), f"{root}/_lines/batch={batch}")
+    for name, summary in (summaries or {}).items():
+        write_table(summary(enrich_sales(text, keep=("line_no", "landed_at"))), f"{root}/{name}/batch={batch}")
     store.write_next(spark.createDataFrame([(x,) for x in [*done, batch]], "batch int"), f"{root}/_batches")
     return n
 
 
-def read_loaded_sales(spark: SparkSession, silver_root: str) -> DataFrame:
-    """The incrementally loaded silver sales: every committed batch."""
+def read_batches(spark: SparkSession, silver_root: str, table: str, schema: str) -> DataFrame:
+    """One table of the incremental load: every committed batch."""
     root = silver_root.rstrip("/")
-    paths = [f"{root}/sales_enriched/batch={n}" for n in committed_batches(spark, root)]
-    if not paths:
-        return spark.createDataFrame([], "line_no bigint, " + ENRICHED_SCHEMA)
-    return spark.read.parquet(*paths).select("line_no", *ENRICHED_COLUMNS)
+    paths = [f"{root}/{table}/batch={n}" for n in committed_batches(spark, root)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_loaded_sales(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The incrementally loaded silver sales."""
+    return read_batches(spark, silver_root, "sales_enriched", "line_no bigint, " + ENRICHED_SCHEMA)
 
 
 # ---------------------------------------------------------------- queries
@@ -300,12 +325,7 @@ def housing_programmes_latest(spark: SparkSession, root: str) -> DataFrame:
     state = None
     for start in landing_batches(raw):
         state = merge_latest(spark, state_root, raw.where(in_batch("year", start)), "id_programme")
-    if state is None:
-        state = raw.limit(0)
-    silver = f"{state_root}/silver"
-    programmes = latest_programmes(state)
-    write_table(programmes, silver)
-    return spark.read.schema(programmes.schema).parquet(silver)
+    return latest_programmes(raw.limit(0) if state is None else state)
 
 
 def pavda_points_latest_merged(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,20 @@ therefore written as a new numbered version folder; a version counts only
 once its writer has committed it (Spark's ``_SUCCESS`` marker), so a run
 stopped half-way leaves the previous version current and a rerun simply
 writes the same version again.
+
+A large table that is merged into keeps its rows in buckets by key, and a merge
+replaces only the buckets that it changes.  Their new content is first written
+beside the table; a run stopped while it replaces them is finished by the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
+
+BUCKETS = 16
+BUCKET = "bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,3 +76,40 @@ def write_next(df: DataFrame, root: str) -> str:
     path = version_path(root, 0 if v is None else v + 1)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The bucket of a row; a table keeps the same number of buckets for good."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of a bucketed table with their ``bucket``; none if it was never written."""
+    finish_replacement(spark, root)
+    whole = StructType([*schema.fields]).add(BUCKET, IntegerType())
+    path = f"{root.rstrip('/')}/rows"
+    return spark.read.schema(whole).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], whole)
+
+
+def replace_buckets(df: DataFrame, root: str) -> None:
+    """Replace every bucket that ``df`` has rows of by those rows; the other buckets' files stay."""
+    spark = df.sparkSession
+    changes = write_next(df.hint("rebalance", BUCKET), f"{root.rstrip('/')}/changes")
+    finish_replacement(spark, root)
+    path, fs = _fs(spark, changes)
+    fs.delete(path, True)
+
+
+def finish_replacement(spark: SparkSession, root: str) -> None:
+    """Put the last written changes into their buckets, unless that was done."""
+    root = root.rstrip("/")
+    version = current_version(spark, f"{root}/changes")
+    if version is None:
+        return
+    changes = version_path(f"{root}/changes", version)
+    done, fs = _fs(spark, f"{changes}/_APPLIED")
+    if fs.exists(done):
+        return
+    rows = spark.read.parquet(changes)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(f"{root}/rows")
+    fs.create(done).close()

@@ -1,9 +1,9 @@
 """Structured Streaming jobs over landed sales lines.
 
-Landed lines arrive as Parquet files in a landing folder.  Both jobs read
-them with a fixed schema, drop lines already seen by ``line_no`` and checkpoint
-their progress, so a restarted stream resumes where it stopped and the sinks
-receive every line exactly once.
+Landed lines arrive as Parquet files in a landing folder.  Each micro-batch is loaded like
+any other delivery: its lines are compared with those that earlier batches loaded, and the
+batch counts once it is committed.  The stream itself keeps no lines, so its state does not
+grow with the register, and a line may first arrive however late.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.functions.values import month_start
-from civiclake.plans.sales import enrich_sales
+from civiclake.plans.refresh import Summaries, load_sales_increment, read_batches, read_loaded_sales
 from civiclake.session import scratch_path
-from civiclake.sources.tables import SALES, table_path, with_missing_as_null
+from civiclake.sources.tables import SALES, table_path
+
+MONTHLY_SCHEMA = "month date, arrondissement int, on_time bigint, late bigint"
 
 
 def landed_stream(
@@ -39,74 +41,51 @@ def any_layout(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def new_lines(stream: DataFrame) -> DataFrame:
-    """Each line once, however late or out of order it is delivered.
+def monthly_counts(enriched: DataFrame) -> DataFrame:
+    """(month, district) counts of on-time and late lines.
 
-    The state keeps every ``line_no`` seen, since a time limit would also reject lines that
-    are delivered late for the first time.
+    The sale month is the event time.  A line is late when it lands after its month's
+    closing time, 13 months after the month starts; late lines are counted apart and never
+    change the on-time count of a closed month.
     """
-    return stream.dropDuplicates(["line_no"])
-
-
-def enriched_stream(stream: DataFrame, keep=("line_no",)) -> DataFrame:
-    """The enriched sales rows of a stream of landed lines."""
-    return enrich_sales(with_missing_as_null(new_lines(stream)), keep=keep)
-
-
-def stream_to_silver(stream: DataFrame, silver_path: str, checkpoint: str, once: bool = True):
-    """Append enriched lines to a Parquet silver table; the file sink's log and the
-    checkpoint make each line land exactly once across restarts."""
-    writer = (
-        enriched_stream(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start(silver_path)
-
-
-def monthly_counts(stream: DataFrame) -> DataFrame:
-    """Running (month, district) counts of on-time and late lines.
-
-    The sale month is the event time.  A line is late when it lands after its
-    month's closing time, 13 months after the month starts; late lines are
-    counted apart and never change the on-time count of a closed month.  The
-    state holds one row per (month, district), a few thousand at most.
-    """
-    rows = enriched_stream(stream, keep=("line_no", "landed_at")).where(
-        F.col("date_mutation").isNotNull() & F.col("arrondissement").isNotNull()
-    )
     month = month_start("date_mutation")
     close_us = F.unix_date(F.add_months(month, 13)).cast("bigint") * F.lit(86_400_000_000)
     late = F.unix_micros("landed_at") > close_us
     return (
-        rows.select(month.alias("month"), "arrondissement", late.alias("_late"))
+        enriched.where(F.col("date_mutation").isNotNull() & F.col("arrondissement").isNotNull())
+        .select(month.alias("month"), "arrondissement", late.alias("_late"))
         .groupBy("month", "arrondissement")
-        .agg(
-            F.count(F.when(~F.col("_late"), F.lit(1))).alias("on_time"),
-            F.count(F.when(F.col("_late"), F.lit(1))).alias("late"),
-        )
+        .agg(F.count_if(~F.col("_late")).alias("on_time"), F.count_if(F.col("_late")).alias("late"))
     )
 
 
-def stream_monthly_counts(stream: DataFrame, table_path_: str, checkpoint: str, once: bool = True):
-    """Maintain the monthly count table: each micro-batch replaces it with the
-    complete, bounded aggregate, so replaying a batch after a restart is harmless."""
+def stream_to_silver(
+    stream: DataFrame, silver_root: str, checkpoint: str, once: bool = True, summaries: Summaries | None = None
+):
+    """Load a stream of landed lines into the silver sales, each line once.
 
-    def replace(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path_)
+    A micro-batch that is delivered again after a restart finds its lines loaded.
+    """
 
-    writer = (
-        monthly_counts(stream)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(replace)
-    )
+    def load(batch: DataFrame, _epoch: int) -> None:
+        load_sales_increment(batch.sparkSession, batch, silver_root, summaries)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def stream_monthly_counts(stream: DataFrame, silver_root: str, checkpoint: str, once: bool = True):
+    """Load a stream into the silver sales, with the monthly counts of every batch."""
+    return stream_to_silver(stream, silver_root, checkpoint, once, {"monthly_counts": monthly_counts})
+
+
+def read_monthly_counts(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The counts of all loaded batches, added up."""
+    counts = read_batches(spark, silver_root, "monthly_counts", MONTHLY_SCHEMA)
+    return counts.groupBy("month", "arrondissement").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -117,13 +96,11 @@ def _sales_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_stream_silver(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "sales-stream")
-    query = stream_to_silver(_sales_stream(spark, root), f"{base}/silver", f"{base}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/silver")
+    stream_to_silver(_sales_stream(spark, root), f"{base}/silver", f"{base}/checkpoint").awaitTermination()
+    return read_loaded_sales(spark, f"{base}/silver")
 
 
 def sales_stream_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "sales-monthly")
-    query = stream_monthly_counts(_sales_stream(spark, root), f"{base}/counts", f"{base}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/counts")
+    stream_monthly_counts(_sales_stream(spark, root), f"{base}/silver", f"{base}/checkpoint").awaitTermination()
+    return read_monthly_counts(spark, f"{base}/silver")

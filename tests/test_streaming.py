@@ -6,7 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
-from civiclake.streaming.sales import landed_stream, stream_monthly_counts, stream_to_silver
+from civiclake.plans.refresh import read_loaded_sales
+from civiclake.streaming.sales import landed_stream, read_monthly_counts, stream_monthly_counts, stream_to_silver
 
 SCHEMA = (
     "line_no bigint, id_mutation string, date_mutation string, nature_mutation string, "
@@ -33,12 +34,12 @@ def test_late_lines_are_counted_apart_and_copies_once(spark):
     schema = spark.read.parquet(landing).schema
     stream = landed_stream(spark, landing, schema, files_per_trigger=1)
     stream_monthly_counts(stream, os.path.join(base, "counts"), os.path.join(base, "ckpt")).awaitTermination()
-    rows = [tuple(r) for r in spark.read.parquet(os.path.join(base, "counts")).collect()]
+    rows = [tuple(r) for r in read_monthly_counts(spark, os.path.join(base, "counts")).collect()]
     assert rows == [(dt.date(2021, 1, 1), 5, 2, 1)]
 
     stream = landed_stream(spark, landing, schema, files_per_trigger=1)
     stream_to_silver(stream, os.path.join(base, "silver"), os.path.join(base, "ckpt2")).awaitTermination()
-    silver = spark.read.parquet(os.path.join(base, "silver"))
+    silver = read_loaded_sales(spark, os.path.join(base, "silver"))
     assert sorted(r.line_no for r in silver.collect()) == [1, 2, 3]
 
 
@@ -50,4 +51,15 @@ def test_lines_delivered_long_after_others_are_kept(spark):
         stream = landed_stream(spark, landing, spark.read.parquet(landing).schema, files_per_trigger=1)
         stream_to_silver(stream, os.path.join(base, "silver"), os.path.join(base, "ckpt")).awaitTermination()
         land(spark, landing, [line(2, dt.datetime(2021, 6, 1)), line(1, dt.datetime(2022, 6, 1))])
-    assert sorted(r.line_no for r in spark.read.parquet(os.path.join(base, "silver")).collect()) == [1, 2]
+    assert sorted(r.line_no for r in read_loaded_sales(spark, os.path.join(base, "silver")).collect()) == [1, 2]
+
+
+def test_a_restarted_stream_keeps_no_lines_as_state(spark):
+    base = tempfile.mkdtemp(prefix="civiclake-test-stream-")
+    landing, checkpoint = os.path.join(base, "landing"), os.path.join(base, "ckpt")
+    for start in (1, 101, 51):  # the last delivery repeats half of each earlier one
+        land(spark, landing, [line(no, dt.datetime(2021, 6, 1)) for no in range(start, start + 100)])
+        stream = landed_stream(spark, landing, spark.read.parquet(landing).schema)
+        stream_monthly_counts(stream, os.path.join(base, "silver"), checkpoint).awaitTermination()
+        assert not os.path.exists(os.path.join(checkpoint, "state"))
+    assert [tuple(r)[2:] for r in read_monthly_counts(spark, os.path.join(base, "silver")).collect()] == [(200, 0)]
