@@ -298,19 +298,18 @@ def robust_outliers(enriched: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def stratified_sample(enriched_with_id: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_sample(enriched: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of each district's sales with a reproducible per-row draw.
 
-    The draw is a hash of the seed and the row's physical identity (file and
-    row position), so it does not depend on partitioning, and every row -
-    repeated rows included - is drawn independently.
+    ``enriched`` carries ``line_no``.  The draw is a hash of the seed, the line number and the
+    row's number among the copies of its line, so it does not depend on how the table is
+    stored, and every row - repeated rows included - is drawn independently.
     """
-    bits = F.xxhash64(F.lit(seed), F.col("_file"), F.col("_row")).bitwiseAND(F.lit((1 << 53) - 1))
+    copy = F.row_number().over(Window.partitionBy("line_no").orderBy("line_no"))
+    bits = F.xxhash64(F.lit(seed), "line_no", "_copy").bitwiseAND(F.lit((1 << 53) - 1))
     draw = bits / F.lit(float(1 << 53))
     return (
-        _keyed(enriched_with_id, "arrondissement")
-        .where(draw < F.lit(fraction))
-        .drop("_file", "_row")
+        _keyed(enriched, "arrondissement").withColumn("_copy", copy).where(draw < F.lit(fraction)).drop("_copy", "line_no")
     )
 
 
@@ -341,7 +340,7 @@ def mutation_summaries(raw_text: DataFrame) -> DataFrame:
     )
 
 
-def _half_year(day: Column) -> Column:
+def half_year(day: Column) -> Column:
     """The first day of the half-year that holds ``day``."""
     return F.make_date(F.year(day), F.when(F.month(day) <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1))
 
@@ -355,7 +354,7 @@ def late_arrivals(raw_text: DataFrame) -> DataFrame:
     start_us = F.unix_date(date).cast("bigint") * F.lit(day_us)
     late = F.unix_micros("landed_at") - start_us > F.lit(365 * day_us)
     return (
-        lines.select(_half_year(landed_day).alias("landing_half"), date.alias("_d"), late.alias("_late"),
+        lines.select(half_year(landed_day).alias("landing_half"), date.alias("_d"), late.alias("_late"),
                      F.datediff(landed_day, date).alias("_lag"))
         .groupBy("landing_half")
         .agg(
@@ -380,7 +379,7 @@ def revised_prices(enriched: DataFrame) -> DataFrame:
     """
     keys = ["annee", "landing_half"]
     lines = materialize(
-        _keyed(enriched, "annee").select("annee", _half_year(utc_date("landed_at")).alias("_landed"), "prix_m2")
+        _keyed(enriched, "annee").select("annee", half_year(utc_date("landed_at")).alias("_landed"), "prix_m2")
     )
     halves = lines.select("annee", F.col("_landed").alias("landing_half")).distinct()
     by_then = lines.join(F.broadcast(halves), "annee").where("_landed <= landing_half")
@@ -495,11 +494,7 @@ def price_robust_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_landed(spark, root, SALES).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    text = with_missing_as_null(raw)
-    return stratified_sample(enrich_sales(text, keep=("_file", "_row")))
+    return stratified_sample(_enriched(spark, root, keep=("line_no",)))
 
 
 def mutation_summary(spark: SparkSession, root: str) -> DataFrame:

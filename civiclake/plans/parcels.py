@@ -43,7 +43,6 @@ def repeat_pairs(per_sale: DataFrame) -> DataFrame:
     days = F.datediff("to_sale_date", "sale_date")
     ratio = F.col("to_prix_m2") / F.col("prix_m2")
     change = F.when(days != 0, F.pow(ratio, F.lit(365.25) / days) - 1)
-    finite = F.when(~F.isnan(change) & (F.abs(change) != F.lit(float("inf"))), change)
     return nxt.select(
         "id_parcelle",
         F.col("id_mutation").alias("from_mutation"),
@@ -53,7 +52,7 @@ def repeat_pairs(per_sale: DataFrame) -> DataFrame:
         days.cast("int").alias("days"),
         F.col("prix_m2").alias("from_prix_m2"),
         F.col("to_prix_m2"),
-        finite.alias("annual_change"),
+        change.alias("annual_change"),
     )
 
 

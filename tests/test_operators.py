@@ -130,6 +130,10 @@ def test_stratified_sample_is_a_reproducible_sub_multiset(spark, small_dir):
     assert a.exceptAll(population).count() == 0
     n = population.count()
     assert 0.005 * n <= len(rows_a) <= 0.015 * n
+    # Storing the table in another way gives the same sample.
+    moved = read_text(spark, small_dir, SALES).repartition(5).orderBy(F.desc("line_no"))
+    again = market.stratified_sample(enrich_sales(moved, keep=("line_no",)))
+    assert rows_a == sorted(map(tuple, again.collect()), key=str)
 
 
 def test_approx_distinct_within_five_percent(spark, small_dir):

@@ -8,11 +8,18 @@ import tempfile
 import pytest
 
 from civiclake.plans.green import clean_green_spaces, read_green_export
-from civiclake.plans.refresh import csv_reader
+from civiclake.plans.refresh import (
+    csv_reader,
+    landed_reader,
+    refresh_drop_off_points,
+    refresh_sales_housing,
+    refresh_silver,
+)
 from civiclake.plans.sales import read_sales_export
 from civiclake.plans.schools import read_school_export
 from civiclake.sources.bronze import land_exports
 from civiclake.sources.csv import choose_delimiter, has_column, read_csv_text, write_csv
+from civiclake.sources.tables import SOURCES, read_landed
 
 
 def write_file(folder: str, name: str, text: str) -> str:
@@ -114,3 +121,32 @@ def test_command_line_refresh(spark, folder, tiny_dir):
     written = spark.read.parquet(os.path.join(folder, "silver", "schools_middle"))
     assert written.columns == ["arr_num", "arr_insee", "arr_libelle", "nom_etablissement"]
     assert written.count() > 0
+
+
+def test_first_line_counts_in_file_order_over_several_files(spark, folder):
+    # Made-up exports; Spark reads the larger second file first.
+    header = "nsq_espace_vert;nom_ev;type_ev;adresse_codepostal"
+    write_file(folder, "part-1.csv", f"{header}\n7;first;Square;75012\n7;second;Square;75012\n")
+    write_file(folder, "part-2.csv", f"{header}\n7;third;Square;75012\n" + "".join(f"{i};{'x' * 50};Jardin;75001\n" for i in range(100, 900)))
+    found = clean_green_spaces(read_green_export(spark, folder))
+    assert [r.nom_espace_vert for r in found.where("id_espace_vert = '7'").collect()] == ["first"]
+
+
+def test_refresh_of_all_tables_from_raw_exports_equals_the_landed_tables(spark, tiny_dir, folder):
+    exports = {}
+    for i, name in enumerate(SOURCES):
+        raw = read_landed(spark, tiny_dir, name)
+        exports[name] = os.path.join(folder, "exports", name)
+        write_csv(raw.coalesce(1), exports[name], sep=";,"[i % 2])
+    bronze = os.path.join(folder, "bronze")
+    land_exports(spark, exports, bronze)
+    for refresh in (refresh_silver, refresh_sales_housing, refresh_drop_off_points):
+        results = []
+        for kind, read in (("csv", csv_reader(spark, bronze)), ("landed", landed_reader(spark, tiny_dir))):
+            silver = os.path.join(folder, kind)
+            report = {r.job: r.rows for r in refresh(spark, read, silver).collect()}
+            tables = {job: spark.read.parquet(f"{silver}/{job}") for job in report}
+            results.append({job: sorted(str(r[:-1] if "landed_at" in t.columns else r) for r in t.collect()) for job, t in tables.items()})
+            assert all(len(rows) == report[job] > 0 for job, rows in results[-1].items())
+        assert results[0].keys() == results[1].keys()
+        assert all(results[0][job] == results[1][job] for job in results[0])
