@@ -7,6 +7,7 @@ without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -51,3 +52,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_disk(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints that no DataFrame refers to any more.
+
+    Spark does that when the JVM collects garbage, which a driver with little to do may put
+    off until the disks are full.  Call it between the large steps of a job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
