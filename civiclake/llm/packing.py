@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from civiclake.llm.blocks import count_blocks, in_blocks
-from civiclake.llm.text import filled, split_words
+from civiclake.llm.text import filled, return_memory, split_words
 
 SEQUENCE = 4096
 GROUP_BYTES = 12 << 20
@@ -35,6 +35,8 @@ RUNS_AT_ONCE = 1 << 18  # bounds the memory of index arrays
 
 # Sentence marks that a tokenizer parts from the letter or digit before them.
 TAIL = r"^(?P<core>.*[\p{L}\p{N}])(?P<tail>[.,!*$%&#|;:?]+)$"
+# In lower case this letter ends in an accent, so marks after it are not parted.
+ACCENTED = "İ"
 
 
 class TextEncoder:
@@ -59,7 +61,7 @@ class TextEncoder:
 
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words: letter case and sentence marks are set apart first."""
-        parts = pc.extract_regex(words, TAIL)
+        parts = pc.extract_regex(pc.if_else(pc.match_substring(words, ACCENTED), None, words), TAIL)
         core = pc.coalesce(pc.struct_field(parts, "core"), words)
         tail = pc.fill_null(pc.struct_field(parts, "tail"), "")
         special = pc.match_substring(core, "<|")
@@ -204,6 +206,7 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
         ids, starts = _encoder(definition.value).encode(filled(table["text"]), end)
+        return_memory()
         lengths = np.diff(starts)
         sequences = pack_lengths(lengths.tolist(), capacity)
         rows = np.array([(*p, n) for n, s in enumerate(sequences) for p in s], np.int64).reshape(-1, 4)

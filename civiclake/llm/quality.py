@@ -6,12 +6,13 @@ max-pooled within sections of ``SECTION`` windows; the sections' maxima are aver
 the document and combined into one probability.  Long documents are thus judged by all
 their sections, not by a prefix.
 
-The network is trained on at most ``max_labelled`` labelled documents of at most
-``max_bytes`` bytes each; scoring covers every document whole.
+The network is trained on at most ``max_labelled`` labelled texts; one of more than
+``PART`` characters counts as several, cut one after the other.  Scoring covers every
+document whole, some sections at a time, so a very long text needs little memory.
 
-Defined results for odd rows: a null text is scored like an empty one; rows without a
-label, or with a label of a document that does not exist, teach nothing; without any
-labelled document every text scores the same.
+Defined results for odd rows: a null text is scored, and teaches, like an empty one; rows
+without a label, or with a label of a document that does not exist, teach nothing; without
+any labelled document every text scores the same.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ STEP = 8
 SECTION = 64
 EMBEDDED = 6
 FILTERS = 32
+SECTIONS_AT_ONCE = 2048
+PART = 20_000
 CHUNK_BYTES = 1 << 20
 THRESHOLD = 0.3
 
@@ -54,8 +57,8 @@ def lay_out(texts: pa.Array) -> Layout:
     n_rows = np.maximum(-(-length // STEP), 1) + 1
     start = np.cumsum(n_rows) - n_rows
     rows = np.zeros(int(n_rows.sum()) * STEP, np.uint8)
-    target = np.arange(offsets[-1] - offsets[0]) + np.repeat(start * STEP - (offsets[:-1] - offsets[0]), length)
-    rows[target] = data[offsets[0] : offsets[-1]]
+    for at, begin, n in zip((start * STEP).tolist(), offsets.tolist(), length.tolist()):
+        rows[at : at + n] = data[begin : begin + n]
     n_sections = -(-(n_rows - 1) // SECTION)
     owner = np.repeat(np.arange(len(texts)), n_sections)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(n_sections) - n_sections, n_sections)
@@ -97,8 +100,16 @@ class ByteNetwork:
     def score(self, texts: pa.Array) -> np.ndarray:
         if not len(texts):
             return np.empty(0)
-        at = lay_out(texts)
-        return self._combined(at, self._pooled(at)[2])[2]
+        at, pooled = lay_out(texts), []
+        for first in range(0, len(at.sections), SECTIONS_AT_ONCE):
+            sections = at.sections[first : first + SECTIONS_AT_ONCE + 1]
+            begin, end = sections[0], sections[-1] if len(sections) > SECTIONS_AT_ONCE else len(at.rows)
+            sections = sections[:SECTIONS_AT_ONCE] - begin
+            last = at.last[slice(*np.searchsorted(at.last, (begin, end)))] - begin
+            # The row after the last section completes its last window.
+            response = self._pooled(Layout(at.rows[begin : end + 1], last, sections, at.owner))[1]
+            pooled.append(np.maximum.reduceat(response[: end - begin], sections))
+        return self._combined(at, np.concatenate(pooled))[2]
 
     def gradient(self, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean logistic loss, for every part."""
@@ -145,7 +156,6 @@ def train(
     labels: DataFrame,
     teaches: Column,
     max_labelled: int = 3000,
-    max_bytes: int = 20_000,
     updates: int = 1000,
 ) -> ByteNetwork:
     """A network that tells ``labels.quality`` 1 from 0, learned from rows where ``teaches``.
@@ -159,9 +169,18 @@ def train(
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(max_labelled)
     )
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("quality", "ascending"), ("text", "ascending")]).slice(0, max_labelled)
+    text = F.coalesce("text", F.lit(""))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)), F.lit(PART))
+    parts = F.transform(starts, lambda start: F.substring(text, start, F.lit(PART)))
+    order = ["doc_id", "quality", "text"]
+    rows = (
+        docs.join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "quality", F.explode(parts).alias("text"))
+        .orderBy(F.xxhash64(*order), *order)
+        .limit(max_labelled)
+        .toArrow()
+        .sort_by([(c, "ascending") for c in order])
+    )
     network = ByteNetwork()
     if rows.num_rows:
         network.fit(filled(rows["text"]), rows["quality"].to_numpy().astype(float), updates)

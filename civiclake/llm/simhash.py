@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.text import filled, free_name
+from civiclake.llm.text import filled, free_name, return_memory
 from civiclake.operators.graph import connected_components
 from civiclake.session import materialize, scratch_path
 
@@ -65,6 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"]
             )
+        return_memory()
 
     return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, fingerprint bigint")
 

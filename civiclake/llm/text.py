@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,18 @@ def in_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Ta
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
+    del held
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers for later tasks.
+
+    Without this, a worker holds what its largest task needed, beside the memory of the JVM.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):  # other C libraries than glibc
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def free_name(columns: Iterable[str], wanted: str) -> str:
