@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,11 @@ def free_disk(spark: SparkSession) -> None:
     """Let Spark delete shuffle files and checkpoints that no DataFrame refers to any more.
 
     Spark does that when the JVM collects garbage, which a driver with little to do may put
-    off until the disks are full.  Call it between the large steps of a job.
+    off until the disks are full.  Call it between the large steps of a job; it takes two
+    seconds, as Python tells the JVM only once a second what it has let go of.
     """
-    gc.collect()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
     spark.sparkContext._jvm.System.gc()
