@@ -159,7 +159,10 @@ def total_counts(blocks: DataFrame, n_shards: int, wanted: Callable[[dict], Gram
         return pa.Table.from_pylist(out, pa.schema(kinds))
 
     asked = blocks.mapInArrow(ask, "block bigint, shard bigint, n int, keys binary, counts binary")
-    return asked.groupBy("shard").applyInArrow(answer, "block bigint, shard bigint, n int, totals binary, shared binary, n_types bigint")
+    schema = "block bigint, shard bigint, n int, totals binary, shared binary, n_types bigint"
+    answers = materialize(asked.groupBy("shard").applyInArrow(answer, schema))
+    free_disk(blocks.sparkSession)  # of the requests, which take ten times the room of the answers
+    return answers
 
 
 def _in_order_asked(answers: pa.Table, n: int, keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
