@@ -11,7 +11,7 @@ share a ``vec_id`` count once, with the smallest vector.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,23 +72,28 @@ def best_matches(vectors: DataFrame, asks: Column, search: Search, k: int, score
     )
     kind = pa.int64() if score == "bigint" else pa.float64()
 
-    def matched(pair: pa.Table) -> pa.Table:
-        row = pair.to_pylist()[0]
+    def matched(row: dict) -> pa.RecordBatch:
         query_ids, ids = (np.frombuffer(row[c], np.int64) for c in ("query_ids", "ids"))
         left = np.frombuffer(row["query_vectors"]).reshape(len(query_ids), -1)
         right = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
         found = search(query_ids, left, ids, right)
         sizes = [len(places) for places, _ in found]
         places, scores = (np.concatenate(x) for x in zip(*found))
-        return pa.table(
+        return pa.RecordBatch.from_pydict(
             {"query_id": np.repeat(query_ids, sizes), "vec_id": ids[places], "score": pa.array(scores, kind)}
         )
 
+    def search_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield matched(batch.slice(i, 1).to_pylist()[0])
+
+    # Spark takes packed rows for small ones and would broadcast them all, hence the hint.  A
+    # pair is searched as the join makes it: sorting the pairs would write every block many times.
     matches = (
         materialize(_packed(vectors, "block", n_blocks, ""))
-        .join(asked, "block")
-        .groupBy("block", "query_block")
-        .applyInArrow(matched, f"query_id bigint, vec_id bigint, score {score}")
+        .join(asked.hint("merge"), "block")
+        .mapInArrow(search_pairs, f"query_id bigint, vec_id bigint, score {score}")
     )
     by_score = F.desc("score") if highest else F.asc("score")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(by_score, "vec_id"))
