@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.dedup import content_dedup
 from civiclake.operators.graph import bipartite_components
-from civiclake.operators.spatial import count_within, nearest_neighbour
+from civiclake.operators.spatial import count_within, near_in_place_and_time, nearest_neighbour
+from civiclake.session import materialize
 from civiclake.plans import market, parcels
 from civiclake.plans.sales import enrich_sales
 from civiclake.sources.tables import SALES, read_landed, read_text, with_missing_as_null
@@ -63,6 +64,15 @@ def test_count_within_matches_brute_force(spark):
         assert got[i] == sum(1 for cx, cy in cands if haversine(x, y, cx, cy) <= 500.0)
 
 
+def test_large_copies_are_joined_by_sorting(spark, capsys):
+    numbers = spark.range(5)
+    numbers.join(materialize(numbers, large=True), "id").explain()
+    sites = numbers.selectExpr("id site", "date_from_unix_date(int(id)) date_mutation", "id / 1000 longitude", "id / 1000 latitude")
+    near_in_place_and_time(sites, "site", 50.0, (-90, 90)).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def union_find_components(edges):
     parent = {}
 
