@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.dedup import content_dedup
 from civiclake.operators.graph import bipartite_components
 from civiclake.operators.spatial import count_within, near_in_place_and_time, nearest_neighbour
+from civiclake.plans.housing_sites import similar_addresses
 from civiclake.session import materialize
 from civiclake.plans import market, parcels
 from civiclake.plans.sales import enrich_sales
@@ -69,8 +70,9 @@ def test_large_copies_are_joined_by_sorting(spark, capsys):
     numbers.join(materialize(numbers, large=True), "id").explain()
     sites = numbers.selectExpr("id site", "date_from_unix_date(int(id)) date_mutation", "id / 1000 longitude", "id / 1000 latitude")
     near_in_place_and_time(sites, "site", 50.0, (-90, 90)).explain()
+    similar_addresses(*2 * [spark.createDataFrame([(5, "3 rue du Lac")], "arrondissement int, address string")]).explain()
     plans = capsys.readouterr().out
-    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+    assert plans.count("SortMergeJoin") >= 4 and "Broadcast" not in plans
 
 
 def union_find_components(edges):
