@@ -65,6 +65,23 @@ def test_count_within_matches_brute_force(spark):
         assert got[i] == sum(1 for cx, cy in cands if haversine(x, y, cx, cy) <= 500.0)
 
 
+def test_near_candidates_never_become_rows(spark, capsys):
+    """A crowded place: 400 points and 3,000 candidates within 300 m, some of them at one spot."""
+    rng = random.Random(6)
+    pts = random_points(rng, 400, 0.001)
+    cands = random_points(rng, 2900, 0.001) + [pts[0]] * 100
+    pdf = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "pid int, longitude double, latitude double")
+    cdf = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(cands)], "cid int, longitude double, latitude double")
+    within, nearest = count_within(pdf, cdf, ["pid"], 60.0), nearest_neighbour(pdf, cdf, ["pid"], "cid")
+    counts, closest = ({r[0]: r for r in df.collect()} for df in (within, nearest))
+    for i, (x, y) in enumerate(pts[:40]):
+        apart = [haversine(x, y, *c) for c in cands]
+        assert counts[i].within == sum(d <= 60.0 for d in apart)
+        assert closest[i].cid == apart.index(min(apart))
+    within.explain()
+    assert "POWER" not in capsys.readouterr().out  # distances are not worked out row by row
+
+
 def test_large_copies_are_joined_by_sorting(spark, capsys):
     numbers = spark.range(5)
     numbers.join(materialize(numbers, large=True), "id").explain()
