@@ -14,6 +14,8 @@ a ``doc_id`` are packed one by one; an empty table gives no pieces.  Columns oth
 
 from __future__ import annotations
 
+import json
+import os
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -31,6 +33,7 @@ SEQUENCE = 4096
 GROUP_BYTES = 12 << 20
 END = 2
 TEXTS_AT_ONCE = 4096  # the tokenizer's results are large objects
+WORDS_A_LINE = 64
 RUNS_AT_ONCE = 1 << 18  # bounds the memory of index arrays
 
 # Sentence marks that a tokenizer parts from the letter or digit before them.
@@ -49,16 +52,34 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self._flat(["a b,"])[0].tolist() == self._flat(["a", "b", ","])[0].tolist()
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _flat(self, texts: list[str], at_once: int = TEXTS_AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
         ids, length = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for part in range(0, len(texts), TEXTS_AT_ONCE):
-            encoded = self.tokenizer.encode_batch_fast(texts[part : part + TEXTS_AT_ONCE], add_special_tokens=False)
+        for part in range(0, len(texts), at_once):
+            encoded = self.tokenizer.encode_batch_fast(texts[part : part + at_once], add_special_tokens=False)
             found = [x.ids for x in encoded]
             length.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(length[-1].sum())))
         return np.concatenate(ids), np.concatenate(length)
 
+    def _plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of small letters a-z, which cost less in lines than one by one.
+
+        Where the tokenizer marks the last token of a word, the marks part the words again.
+        """
+        if self.ends_word.any():
+            cuts = pa.array(np.append(np.arange(0, len(words), WORDS_A_LINE), len(words)), pa.int32())
+            lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words.cast(pa.string())), " ")
+            ids, _ = self._flat(lines.to_pylist(), TEXTS_AT_ONCE // WORDS_A_LINE)
+            last = np.flatnonzero(self.ends_word[ids])
+            if len(last) == len(words):
+                return ids, np.diff(last, prepend=-1)
+        return self._flat(words.to_pylist())
+
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words: letter case and sentence marks are set apart first."""
         parts = pc.extract_regex(pc.if_else(pc.match_substring(words, ACCENTED), None, words), TAIL)
@@ -67,8 +88,12 @@ class TextEncoder:
         special = pc.match_substring(core, "<|")
         core = pc.if_else(special, core, pc.ascii_lower(core))
         both = pa.concat_arrays([core, tail]).dictionary_encode()
-        ids, length = self._flat(both.dictionary.to_pylist())
-        order = both.indices.to_numpy().reshape(2, -1).T.ravel()
+        plain = pc.match_substring_regex(both.dictionary, "^[a-z]+$")
+        found = [self._plain(both.dictionary.filter(plain)), self._flat(both.dictionary.filter(pc.invert(plain)).to_pylist())]
+        ids, length = (np.concatenate(x) for x in zip(*found))
+        place = np.empty(len(plain), np.int64)
+        place[np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(plain))
+        order = place[both.indices.to_numpy().reshape(2, -1).T.ravel()]
         ids, length = _gather(ids, length, order)
         return ids, length.reshape(-1, 2).sum(1)
 
@@ -107,6 +132,7 @@ def _gather(values: np.ndarray, length: np.ndarray, order: np.ndarray) -> tuple[
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
     return TextEncoder(definition)
 
 
