@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.sources.tables import with_missing_as_null
 
@@ -32,6 +33,9 @@ _READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# A return within a line, a line of blanks, or a byte-order mark: read alike only in whole files.
+_NEEDS_WHOLE_FILE = f"(?s)\r.|^\\s*[ \t]\\s*$|^{_BOM}"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -79,6 +83,18 @@ def read_csv_text(
     return with_missing_as_null(df)
 
 
+def reads_in_parts(spark: SparkSession, path: str) -> bool:
+    """Whether every record of an export is one line, so that parts of a file can be read alone.
+
+    A record with a line break in a quoted field begins with a line that has an odd number
+    of quotes.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    whole = (quotes % 2 == 1) | line.rlike(_NEEDS_WHOLE_FILE)
+    return not spark.read.option("lineSep", "\n").text(path).agg(F.bool_or(whole)).first()[0]
+
+
 def has_column(*names: str) -> Callable[[list[str]], bool]:
     """Probe: at least one of the names is a header field."""
     return lambda cols: any(n in cols for n in names)
@@ -111,10 +127,15 @@ def read_export(
     spark: SparkSession,
     path: str,
     probe: Callable[[list[str]], bool] = has_width(2),
-    multi_line: bool = True,
+    multi_line: bool | None = True,
 ) -> DataFrame:
-    """Read a portal export: ``;`` first, ``,`` when the ``;`` header fails the probe."""
+    """Read a portal export: ``;`` first, ``,`` when the ``;`` header fails the probe.
+
+    Without a choice of ``multi_line``, files are read whole only if a record needs it.
+    """
     sep = choose_delimiter(spark, path, probe)
+    if multi_line is None:
+        multi_line = not reads_in_parts(spark, path)
     return read_csv_text(spark, path, sep=sep, multi_line=multi_line)
 
 

@@ -67,6 +67,25 @@ def test_delimiter_probe_gives_equal_results(spark, folder):
     assert a == b == [("1 000,5", "75005")]
 
 
+@pytest.mark.parametrize(
+    ("last", "in_parts"),
+    [('7;"a ""b"";c"\n', True), ('7;"one\ntwo"\n', False), ("7;one\rtwo\n", False), ("7;x\n \n", False)],
+)
+def test_large_exports_are_landed_in_parts_unless_records_span_lines(spark, folder, last, in_parts):
+    src = write_file(folder, "export.csv", "id;nom\n" + "".join(f"{i};name {i}\n" for i in range(5000)) + last)
+    expected = sorted(map(tuple, read_csv_text(spark, src, sep=";", multi_line=True).collect()), key=str)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        report = land_exports(spark, {"export": src}, os.path.join(folder, "bronze")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    landed = os.path.join(folder, "bronze", "export")
+    assert [r.rows for r in report] == [len(expected)]
+    assert sorted(map(tuple, read_csv_text(spark, landed, multi_line=True).collect()), key=str) == expected
+    assert (sum(name.endswith(".csv") for name in os.listdir(landed)) > 1) == in_parts
+
+
 def test_unreadable_export_raises(spark, folder):
     with pytest.raises(Exception):
         land_exports(spark, {"missing": os.path.join(folder, "nope.csv")}, os.path.join(folder, "bronze"))
