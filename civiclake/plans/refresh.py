@@ -251,6 +251,8 @@ def committed_batches(spark: SparkSession, silver_root: str) -> list[int]:
 
 Summaries = Mapping[str, Callable[[DataFrame], DataFrame]]
 
+LINES_A_TASK = 500_000  # bounds the memory of a task that looks for repeated lines
+
 
 def load_sales_increment(
     spark: SparkSession, delivered: DataFrame, silver_root: str, summaries: Summaries | None = None
@@ -259,7 +261,8 @@ def load_sales_increment(
 
     A line counts as loaded by its ``line_no``, whenever it landed, so deliveries may
     overlap and come in any order.  Copies of a line share ``landed_at``; only the loaded
-    lines of the delivery's landing range are compared with it.  The batch is written to
+    lines of the delivery's landing range are compared with it.  The new lines are written
+    once, and the tables of the batch are made from that copy.  The batch is written to
     its own folder and becomes part of the silver table when the list of committed batches
     is rewritten; a run stopped before that leaves a folder that the rerun overwrites.
     Rejected lines go to the quarantine table with their reason.  ``summaries`` names further
@@ -268,19 +271,23 @@ def load_sales_increment(
     """
     root = silver_root.rstrip("/")
     done = committed_batches(spark, root)
+    n_lines, first, last = delivered.agg(F.count("*"), F.min("landed_at"), F.max("landed_at")).first()
+    n_tasks = -(-n_lines // LINES_A_TASK)
+    if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        delivered = delivered.repartition(n_tasks, "line_no")
     new = distinct_lines(delivered)
     if done:
-        first, last = delivered.agg(F.min("landed_at"), F.max("landed_at")).first()
         loaded = spark.read.parquet(*[f"{root}/_lines/batch={n}" for n in done])
         loaded = loaded.where(F.col("landed_at").between(F.lit(first), F.lit(last)))
         new = new.join(loaded.select("line_no"), "line_no", "left_anti")
-    text = materialize(with_missing_as_null(new))
+    batch = done[-1] + 1 if done else 0
+    text = with_missing_as_null(new)
+    text.write.mode("overwrite").parquet(f"{root}/_lines/batch={batch}")
+    text = spark.read.schema(text.schema).parquet(f"{root}/_lines/batch={batch}")
     if text.isEmpty():
         return 0
-    batch = done[-1] + 1 if done else 0
     n = write_table(enrich_sales(text, keep=("line_no",)), f"{root}/sales_enriched/batch={batch}")
     write_table(quarantine_sales(text), f"{root}/sales_quarantine/batch={batch}")
-    write_table(text.select("line_no", "landed_at"), f"{root}/_lines/batch={batch}")
     for name, summary in (summaries or {}).items():
         write_table(summary(enrich_sales(text, keep=("line_no", "landed_at"))), f"{root}/{name}/batch={batch}")
     store.write_next(spark.createDataFrame([(x,) for x in [*done, batch]], "batch int"), f"{root}/_batches")

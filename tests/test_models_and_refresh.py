@@ -114,6 +114,17 @@ def test_deliveries_in_any_order_give_every_line(spark, tiny_dir):
     assert refresh.read_loaded_sales(spark, root).count() == expected.count()
 
 
+def test_large_deliveries_are_compared_in_more_tasks(spark, tiny_dir, monkeypatch):
+    raw = read_landed(spark, tiny_dir, SALES).limit(400)
+    monkeypatch.setattr(refresh, "LINES_A_TASK", 20)
+    root = tempfile.mkdtemp(prefix="civiclake-test-tasks-")
+    refresh.load_sales_increment(spark, raw.unionByName(raw), root)
+    written = spark.read.parquet(f"{root}/_lines/batch=0")
+    assert written.count() == written.select("line_no").distinct().count() == 400
+    assert written.select(F.input_file_name()).distinct().count() > 30
+    assert set(written.columns) == set(raw.columns)
+
+
 def test_a_merge_rewrites_only_the_buckets_it_changes(spark, tiny_dir):
     raw = read_landed(spark, tiny_dir, HOUSING).where("id_programme is not null")
     root = tempfile.mkdtemp(prefix="civiclake-test-merge-")
