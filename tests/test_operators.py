@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.dedup import content_dedup
 from civiclake.operators.graph import bipartite_components
+from civiclake.operators import spatial
 from civiclake.operators.spatial import count_within, near_in_place_and_time, nearest_neighbour
 from civiclake.plans.housing_sites import similar_addresses
 from civiclake.session import materialize
@@ -82,6 +83,24 @@ def test_near_candidates_never_become_rows(spark, capsys):
     assert "POWER" not in capsys.readouterr().out  # distances are not worked out row by row
 
 
+def test_far_points_are_compared_with_few_candidates(spark):
+    """A point on another continent meets a few tiles of a crowded town, and none within a radius."""
+    rng = random.Random(7)
+    cands = random_points(rng, 6000, 0.05)
+    pts = [(48.85 + rng.uniform(-0.1, 0.1), 2.35 + rng.uniform(-0.1, 0.1)) for _ in range(50)]
+    cdf = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(cands)], "_cand bigint, _clon double, _clat double")
+    pdf = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "_pid bigint, _plon double, _plat double")
+    tiles = materialize(spatial._tiles(cdf))
+    assert tiles.count() == math.ceil(len(cands) / spatial.IN_A_TILE)
+    assert spatial._with_tiles(pdf, tiles, math.inf).count() < 10 * len(pts)
+    assert spatial._with_tiles(pdf, tiles, 400.0).count() == 0
+    found = nearest_neighbour(
+        pdf.toDF("pid", "longitude", "latitude"), cdf.toDF("cid", "longitude", "latitude"), ["pid"], "cid"
+    )
+    for row in found.collect():
+        assert math.isclose(row.distance_m, min(haversine(*pts[row.pid], *c) for c in cands), rel_tol=1e-9)
+
+
 def test_large_copies_are_joined_by_sorting(spark, capsys):
     numbers = spark.range(5)
     numbers.join(materialize(numbers, large=True), "id").explain()
