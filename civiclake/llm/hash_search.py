@@ -68,25 +68,39 @@ def learn_coder(sample: np.ndarray, k: int, seed: int = 0) -> Coder:
 
 
 class SubstringIndex:
-    """For each substring, the places of a block's codes in order of the substring's value."""
+    """Looks up a block's codes by the values of their substrings.
+
+    Sets of codes have one bit per code.
+    """
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.places = [np.argsort(part, kind="stable") for part in codes.T]
-        self.sizes = [np.bincount(part, minlength=256) for part in codes.T]
+        self.words = np.ascontiguousarray(codes.view(np.uint64).T)
+        self.whole = np.packbits(np.ones(len(codes), bool))
+        self.reached: dict[tuple[int, int], np.ndarray] = {}
+
+    def near(self, part: int, off: int) -> np.ndarray:
+        """For each value of a substring, the set of codes that have one at most ``off`` bits away."""
+        if (part, off) not in self.reached:
+            near = np.take(NEAR <= off, self.codes[:, part].astype(np.intp), axis=1, mode="clip")
+            self.reached[part, off] = np.packbits(near, axis=1)
+        return self.reached[part, off]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Places of all codes that differ from ``code`` in at most ``radius`` bits."""
-        found = np.zeros(len(self.codes), bool)
-        for value, places, sizes in zip(code, self.places, self.sizes):
-            found[places[np.repeat(NEAR[value] <= radius // PARTS, sizes)]] = True
-            if found.all():
+        found = np.zeros_like(self.whole)
+        for part, value in enumerate(code.tolist()):
+            found |= self.near(part, radius // PARTS)[value]
+            if np.array_equal(found, self.whole):
                 break
-        found = np.flatnonzero(found)
+        found = np.flatnonzero(np.unpackbits(found, count=len(self.codes)))
         return found[self.distances(code, found) <= radius]
 
     def distances(self, code: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(self.codes[places].view(np.uint64) ^ code.view(np.uint64)).sum(1, dtype=np.int64)
+        off = np.zeros(len(places), np.int64)
+        for words, own in zip(self.words, code.view(np.uint64)):
+            off += np.bitwise_count(words[places] ^ own)
+        return off
 
 
 def nearest_vectors(table: DataFrame, asks: Column, k: int = 10) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from civiclake.session import materialize
 
 VECTORS_A_BLOCK = 8192
-QUERIES_A_BLOCK = 512
+QUERIES_A_BLOCK = 2048
 
 # (query ids, query vectors, ids, vectors) -> for each query, places and scores of its best
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
@@ -88,11 +88,13 @@ def best_matches(vectors: DataFrame, asks: Column, search: Search, k: int, score
             for i in range(batch.num_rows):
                 yield matched(batch.slice(i, 1).to_pylist()[0])
 
-    # Spark takes packed rows for small ones and would broadcast them all, hence the hint.  A
-    # pair is searched as the join makes it: sorting the pairs would write every block many times.
+    # Spark takes packed rows for small ones: it would broadcast them all, hence the hint, and
+    # search them in few tasks, hence their number.  A pair is searched as the join makes it:
+    # sorting the pairs would write every block many times.
     matches = (
         materialize(_packed(vectors, "block", n_blocks, ""))
-        .join(asked.hint("merge"), "block")
+        .repartition(n_blocks, "block")
+        .join(asked.repartition(n_blocks, "block").hint("merge"), "block")
         .mapInArrow(search_pairs, f"query_id bigint, vec_id bigint, score {score}")
     )
     by_score = F.desc("score") if highest else F.asc("score")
