@@ -95,39 +95,3 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         .cast("double")
         .alias(name)
     )
-
-
-def linked_medians(links: DataFrame, key: str, values: DataFrame, value: str, step: float) -> DataFrame:
-    """Per ``key``: ``_n``, the values of everything it is linked to, and their exact ``_median``.
-
-    ``links`` has (``key``, ``near``) pairs, ``values`` rows (``near``, ``value``) without nulls.
-    Values are first counted in ranges of width ``step``, one row per range however many values
-    one ``near`` has; only the ranges that hold the middle are then looked at value by value.
-    """
-    counted = materialize(
-        values.groupBy("near", F.floor(F.col(value) / step).alias("_range"), value).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    ranges = links.join(counted.groupBy("near", "_range").agg(F.sum("_n").alias("_n")), "near")
-    by_range = Window.partitionBy(key).orderBy("_range")
-    before = F.coalesce(F.sum("_n").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    spread = ranges.groupBy(key, "_range").agg(F.sum("_n").alias("_n")).select(
-        key, "_range", "_n", before.alias("_below"), F.sum("_n").over(Window.partitionBy(key)).alias("_all")
-    )
-    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_n"))
-
-    middle = materialize(spread.where(covers(low) | covers(high)).drop("_n"))
-    inside = (
-        links.join(middle, key)
-        .join(counted, ["near", "_range"])
-        .groupBy(key, "_range", "_below", "_all", value)
-        .agg(F.sum("_n").alias("_n"))
-    )
-    by_value = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    placed = inside.withColumn("_below", F.col("_below") + F.coalesce(F.sum("_n").over(by_value), F.lit(0)))
-    return placed.groupBy(key).agg(
-        F.first("_all").alias("_n"),
-        ((F.max(F.when(covers(low), F.col(value))) + F.max(F.when(covers(high), F.col(value)))) / 2).alias("_median"),
-    )
