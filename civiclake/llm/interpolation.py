@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,7 @@ class Block:
             2: (self.pair_hashes(), self.training_counts(self.pair, len(self.pairs))),
         }
 
+    @cached_property
     def triples(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct triples as place of the pair before * number of words + token, and each token's place in them.
 
@@ -110,18 +112,22 @@ class Block:
 
 def _shared_triples(block: Block, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's place among the triples, the triples' own counts, and those that other blocks may have too."""
-    triples, place = block.triples()
+    triples, place = block.triples
     ends = np.empty(len(triples), np.int64)
     ends[place] = block.pair
     begins = triples // block.n_words
     return place, block.training_counts(place, len(triples)), np.flatnonzero(np.append(shared, False)[begins] & shared[ends])
 
 
+def _triple_hashes(block: Block, places: np.ndarray) -> np.ndarray:
+    begins, token = np.divmod(block.triples[0][places], block.n_words)
+    return _joined(block.pair_hashes()[begins], block.words[token])
+
+
 def _triples_to_ask(row: dict) -> Grams:
     block = Block.of(row)
     _, counts, asked = _shared_triples(block, unpack(row["shared"], np.bool_))
-    begins, token = np.divmod(block.triples()[0][asked], block.n_words)
-    return {3: (_joined(block.pair_hashes()[begins], block.words[token]), counts[asked])}
+    return {3: (_triple_hashes(block, asked), counts[asked])}
 
 
 def total_counts(blocks: DataFrame, n_shards: int, wanted: Callable[[dict], Grams]) -> DataFrame:
@@ -295,7 +301,7 @@ def with_triples(blocks: DataFrame, n_shards: int, n_tokens: int, n_types: int,
     def resolve(row: dict, answers: pa.Table) -> dict:
         block = Block.of(row)
         place, totals, asked = _shared_triples(block, unpack(row["shared"], np.bool_))
-        totals[asked] = _in_order_asked(answers, 3, _triples_to_ask(row)[3][0], n_shards)[0]
+        totals[asked] = _in_order_asked(answers, 3, _triple_hashes(block, asked), n_shards)[0]
         seen = Seen.of(block, row, n_tokens, held_out=True)
         triple = (totals[place] - block.own_counts(place, len(totals)))[block.trains]
         cells = _cells(seen.pair_before, triple / np.maximum(seen.pair_before, 1), seen.mixed(weights, n_types))
@@ -332,7 +338,7 @@ def score_texts(docs: DataFrame, trains: str) -> DataFrame:
     def scored(row: dict, id_type: pa.DataType) -> pa.RecordBatch:
         block = Block.of(row)
         seen = Seen.of(block, row, n_tokens, held_out=False)
-        triple = unpack(row["triple_totals"], np.int64)[block.triples()[1]]
+        triple = unpack(row["triple_totals"], np.int64)[block.triples[1]]
         mix = by_pair[_bucket(seen.pair_before)]
         likely = mix[:, 0] * triple / np.maximum(seen.pair_before, 1) + mix[:, 1] * seen.mixed(by_word, n_types)
         base = np.log10((seen.word + 0.5) / (n_tokens + 0.5 * (n_types + 1)))
